@@ -123,10 +123,14 @@ def checked_records(raw: DataFrame, prefix: str = CODE_PREFIX) -> DataFrame:
         _blank(F.col("division")).alias("no_division"),
         _blank(F.col("category")).alias("no_category"),
     )
-    counts = base.groupBy("upload_id", "doc_code").agg(F.count(F.lit(1)).alias("_code_records"))
+    counts = (
+        base.where(F.col("doc_code").isNotNull())
+        .groupBy("upload_id", "doc_code")
+        .agg(F.count(F.lit(1)).alias("_code_records"))
+    )
     joined = base.join(
         counts.withColumnsRenamed({"upload_id": "_cu", "doc_code": "_cc"}),
-        on=(F.col("upload_id") == F.col("_cu")) & F.col("doc_code").eqNullSafe(F.col("_cc")),
+        on=(F.col("upload_id") == F.col("_cu")) & (F.col("doc_code") == F.col("_cc")),
         how="left",
     )
     status = F.col("status")
@@ -147,7 +151,7 @@ def checked_records(raw: DataFrame, prefix: str = CODE_PREFIX) -> DataFrame:
         ).alias("days_mismatch"),
         F.col("no_division"),
         F.col("no_category"),
-        (F.col("_code_records") > 1).alias("duplicate_code"),
+        F.coalesce(F.col("_code_records") > 1, F.lit(False)).alias("duplicate_code"),
         (~code_format_ok(F.col("doc_code"), prefix)).alias("code_format"),
     )
 
@@ -231,7 +235,7 @@ def category_code_mismatch(clean: DataFrame, prefix: str = CODE_PREFIX) -> DataF
 
 
 def duplicate_codes(clean: DataFrame) -> DataFrame:
-    """Codes held by two or more records of one snapshot.
+    """Codes held by two or more records of one snapshot; a missing code is not a code.
 
     ``names`` counts distinct titles and ``row_nos`` lists the records' row
     numbers ascending, nulls last. The list is the report itself, so its length
@@ -239,7 +243,7 @@ def duplicate_codes(clean: DataFrame) -> DataFrame:
     """
     from regwatch.operators.current import snapshots
 
-    grouped = clean.groupBy("upload_id", "doc_code").agg(
+    grouped = clean.where(F.col("doc_code").isNotNull()).groupBy("upload_id", "doc_code").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("doc_name").alias("names"),
         F.collect_list(F.coalesce(F.col("row_no"), F.lit(None).cast("long"))).alias("_row_nos"),

@@ -11,12 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regwatch.operators import cleaning, current, summaries
+import datetime as _dt
+
+from regwatch.operators import (
+    approx,
+    cleaning,
+    current,
+    divisions,
+    expiry,
+    filters,
+    history,
+    summaries,
+    trend,
+    units,
+    workbook,
+)
 from regwatch.sources import tables
 
-# Dashboard defaults: warning and critical windows in days, target percent.
+# Dashboard defaults: warning and critical windows in days.
 WARN_DAYS = 90
 CRIT_DAYS = 30
+# Reference day for refreshing statuses and judging staleness, and the age
+# (days) beyond which a unit's latest snapshot is stale.
+REFERENCE_DAY = _dt.date(2027, 1, 1)
+STALE_AFTER_DAYS = 90
+# Default sidebar filter and search pattern.
+FILTER_DIVISION = "DIVISI PRODUKSI"
+SEARCH_PATTERN = "kalibrasi|pemusnahan"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +166,183 @@ def division_drilldown(spark: SparkSession, tables_dir: str, division: str = "DI
 
 def category_drilldown(spark: SparkSession, tables_dir: str, category: str = "Tidak Dikategorikan") -> DataFrame:
     return summaries.category_drilldown(_current(spark, tables_dir), category)
+
+
+def status_refresh(spark: SparkSession, tables_dir: str, as_of=REFERENCE_DAY) -> DataFrame:
+    """The current register with days left and status recomputed for ``as_of``."""
+    return current.refresh_status(_current(spark, tables_dir), as_of)
+
+
+def filter_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.filter_choices(_current(spark, tables_dir))
+
+
+def expiry_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expiry.expiry_alerts(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
+
+
+def alert_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expiry.alert_tier_counts(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
+
+
+def expired_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expiry.expired_list(_current(spark, tables_dir))
+
+
+def row_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expiry.row_severity(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
+
+
+def overdue_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expiry.overdue_aging(_current(spark, tables_dir))
+
+
+def expiry_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expiry.expiry_forecast(_current(spark, tables_dir))
+
+
+def urgency_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expiry.urgency_map(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
+
+
+# Across units -----------------------------------------------------------------
+
+
+def unit_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return units.unit_scorecard(_current(spark, tables_dir), tables.read_units(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
+
+
+def region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return units.region_rollup(_current(spark, tables_dir), tables.read_units(spark, tables_dir), WARN_DAYS)
+
+
+def division_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return units.division_benchmark(_current(spark, tables_dir))
+
+
+def stale_registers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return units.stale_registers(
+        tables.read_units(spark, tables_dir),
+        tables.read_uploads(spark, tables_dir),
+        _raw(spark, tables_dir),
+        REFERENCE_DAY,
+        STALE_AFTER_DAYS,
+    )
+
+
+# Filters and divisions ---------------------------------------------------------
+
+
+def register_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.filter_register(_clean(spark, tables_dir), division=FILTER_DIVISION)
+
+
+def register_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.search_register(_clean(spark, tables_dir), SEARCH_PATTERN)
+
+
+def division_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return divisions.division_labels(_clean(spark, tables_dir))
+
+
+def division_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return divisions.division_spelling_variants(_clean(spark, tables_dir))
+
+
+def approx_days_left_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.days_left_quantiles(_clean(spark, tables_dir))
+
+
+def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.distinct_documents(_clean(spark, tables_dir))
+
+
+# Snapshot history --------------------------------------------------------------
+
+
+def snapshot_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.snapshot_bridge(_clean(spark, tables_dir))
+
+
+def document_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.document_changes(_clean(spark, tables_dir))
+
+
+def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.revision_history(_clean(spark, tables_dir))
+
+
+def lapse_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.lapse_episodes(_clean(spark, tables_dir))
+
+
+# Trends ------------------------------------------------------------------------
+
+
+def _trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.clean_trend(tables.read_trend_rows(spark, tables_dir))
+
+
+def trend_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _trend(spark, tables_dir)
+
+
+def trend_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_endpoints(_trend(spark, tables_dir))
+
+
+def trend_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_peak(_trend(spark, tables_dir))
+
+
+def trend_largest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_largest_drop(_trend(spark, tables_dir))
+
+
+def trend_insight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_insight(_trend(spark, tables_dir))
+
+
+def trend_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_waterfall(_trend(spark, tables_dir))
+
+
+def trend_recap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_recap(_trend(spark, tables_dir))
+
+
+def changed_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.changed_years(_trend(spark, tables_dir))
+
+
+def trend_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_from_snapshots(_clean(spark, tables_dir))
+
+
+def trend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_reconciliation(_trend(spark, tables_dir), trend.trend_from_snapshots(_clean(spark, tables_dir)))
+
+
+def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trend.trend_forecast(_trend(spark, tables_dir))
+
+
+# Spreadsheet forms -------------------------------------------------------------
+
+
+def workbook_register_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook.workbook_register_rows(
+        tables.read_sheet_rows(spark, tables_dir), tables.read_uploads(spark, tables_dir)
+    )
+
+
+def workbook_trend_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook.workbook_trend_rows(
+        tables.read_sheet_rows(spark, tables_dir), tables.read_uploads(spark, tables_dir)
+    )
+
+
+def workbook_form_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook.workbook_form_profile(
+        tables.read_sheet_rows(spark, tables_dir), tables.read_uploads(spark, tables_dir)
+    )

@@ -16,7 +16,14 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 # Shared relations, in dependency order.
-SHARED = ("clean_register", "snapshots", "snapshot_register", "current_register", "trend_clean")
+SHARED = (
+    "clean_register",
+    "snapshots",
+    "snapshot_register",
+    "current_register",
+    "trend_clean",
+    "trend_from_snapshots",
+)
 
 
 @cache
