@@ -201,9 +201,9 @@ def register_quality_report(raw: DataFrame, uploads: DataFrame, prefix: str = CO
     csv = uploads.where(F.col("kind") == "csv").select("upload_id", "unit_id", "as_of")
     out = csv.join(arrivals, "upload_id", "left").join(checks, "upload_id", "left")
     zero = F.lit(0).cast("long")
+    midnight_us = F.unix_date(F.col("as_of")).cast("long") * F.lit(86_400_000_000)
     late = F.coalesce(
-        (F.unix_seconds(F.col("_first_loaded")) - F.unix_date(F.col("as_of")).cast("long") * 86400) > 86400,
-        F.lit(False),
+        (F.unix_micros(F.col("_first_loaded")) - midnight_us) > F.lit(86_400_000_000), F.lit(False)
     )
     return out.select(
         F.col("upload_id").cast("long").alias("upload_id"),

@@ -17,7 +17,9 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 # Shared relations, in dependency order.
 SHARED = (
+    "clean_records",
     "clean_register",
+    "register_checks",
     "snapshots",
     "snapshot_register",
     "current_register",
