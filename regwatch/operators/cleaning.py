@@ -87,6 +87,21 @@ def clean_columns(records: DataFrame) -> DataFrame:
     return records.select(*_clean_exprs())
 
 
+def record_key() -> Column:
+    """Identity of a raw record: SHA-256 of its fields (all but arrival time) as JSON.
+
+    Two rows with the same key are the same record; stores that are appended to
+    over time use it to skip records they already hold.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in RECORD_KEY_COLUMNS])), 256)
+
+
+def keyed_clean_register(raw: DataFrame) -> DataFrame:
+    """The clean register with each record's ``record_key``."""
+    records = distinct_records(raw)
+    return records.select(*_clean_exprs(), record_key().alias("record_key"))
+
+
 def clean_register(raw: DataFrame) -> DataFrame:
     """The clean register: one typed, trimmed row per distinct raw record.
 

@@ -26,7 +26,10 @@ from regwatch.operators import (
     units,
     workbook,
 )
+from regwatch.plans import dashboard, publish, refresh
+from regwatch.session import work_path
 from regwatch.sources import tables
+from regwatch.streaming import register_stream
 
 # Dashboard defaults: warning and critical windows in days.
 WARN_DAYS = 90
@@ -346,3 +349,68 @@ def workbook_form_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbook.workbook_form_profile(
         tables.read_sheet_rows(spark, tables_dir), tables.read_uploads(spark, tables_dir)
     )
+
+
+# Publishing, streams and whole runs ---------------------------------------------
+
+
+def snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every upload into a partitioned register table; summary per published upload.
+
+    The table goes to a new folder under the shared checkpoint folder; uploads
+    are published in yearly batches of ``uploaded_at``.
+    """
+    uploads = tables.read_uploads(spark, tables_dir)
+    grid = tables.read_sheet_rows(spark, tables_dir)
+    records = publish.register_records(_raw(spark, tables_dir), grid, uploads)
+    target = work_path(spark, "snapshot_publish")
+    publish.publish_snapshots(
+        spark, records, uploads, target, workbook.workbook_trend_rows(grid, uploads), period="year"
+    )
+    return publish.published_summary(publish.read_published(spark, target), uploads)
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> register_stream.StreamTables:
+    root = work_path(spark, "register_stream")
+    return register_stream.run_register_stream(spark, tables_dir, root, glob="register_rows.parquet")
+
+
+def stream_register_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean register kept by the register stream over the raw rows."""
+    return register_stream.streamed_clean_register(spark, _stream(spark, tables_dir))
+
+
+def stream_snapshot_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-upload running counts kept by the register stream."""
+    return register_stream.streamed_snapshot_status(spark, _stream(spark, tables_dir))
+
+
+def stream_current_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's current register kept by the register stream."""
+    return register_stream.streamed_current_register(spark, _stream(spark, tables_dir))
+
+
+def dashboard_page_run(
+    spark: SparkSession,
+    tables_dir: str,
+    division: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """Every table of one dashboard page over the current registers, as one long table."""
+    page = dashboard.dashboard_tables(
+        _current(spark, tables_dir), _trend(spark, tables_dir), division, category,
+        warn=WARN_DAYS, crit=CRIT_DAYS,
+    )
+    return dashboard.dashboard_page(page)
+
+
+def register_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full scheduled run into a new folder; returns the run log of finished steps."""
+    return refresh.refresh_run(
+        spark,
+        _raw(spark, tables_dir),
+        tables.read_sheet_rows(spark, tables_dir),
+        tables.read_uploads(spark, tables_dir),
+        tables.read_trend_rows(spark, tables_dir),
+        work_path(spark, "register_refresh_run"),
+    )

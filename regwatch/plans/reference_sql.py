@@ -3,7 +3,8 @@
 Each report has a ``sql/<name>.sql`` file that reads the raw tables by name
 (``register_rows``, ``uploads``, ``units``, ``trend_rows``, ``sheet_rows``) and
 may refer to the shared relations ``clean_register``, ``snapshots``,
-``snapshot_register``, ``current_register`` and ``trend_clean``. ``reference_sql(name)`` returns one self-contained statement
+``snapshot_register``, ``current_register``, ``trend_clean`` and the
+other shared relations listed in ``SHARED``. ``reference_sql(name)`` returns one self-contained statement
 with the shared relations it uses defined as common table expressions.
 """
 
@@ -25,6 +26,7 @@ SHARED = (
     "current_register",
     "trend_clean",
     "trend_from_snapshots",
+    "workbook_register_ingest",
 )
 
 
