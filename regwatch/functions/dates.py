@@ -17,10 +17,13 @@ from regwatch.functions._util import as_col, as_lit
 from regwatch.functions.text import strip_ws
 
 # Day-first date layouts accepted in register texts, tried on the text before
-# the first space: d/M/yyyy, d/M/yy and yyyy-M-d.
-DAY_MONTH_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-DAY_MONTH_SHORT_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
-YEAR_MONTH_DAY = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+# the first space: d/M/yyyy, d/M/yy and yyyy-M-d, where d and M have one or two
+# ASCII digits. Each layout is listed by its shape, the text with every digit
+# written as '#'.
+_ONE_OR_TWO = ("#", "##")
+DAY_MONTH_YEAR_SHAPES = tuple(f"{d}/{m}/####" for d in _ONE_OR_TWO for m in _ONE_OR_TWO)
+DAY_MONTH_SHORT_YEAR_SHAPES = tuple(f"{d}/{m}/##" for d in _ONE_OR_TWO for m in _ONE_OR_TWO)
+YEAR_MONTH_DAY_SHAPES = tuple(f"####-{m}-{d}" for m in _ONE_OR_TWO for d in _ONE_OR_TWO)
 
 # Two-digit years from this value up mean 19xx; below it, 20xx.
 TWO_DIGIT_YEAR_PIVOT = 69
@@ -30,6 +33,20 @@ def _first_token(c) -> Column:
     return F.substring_index(strip_ws(c), " ", 1)
 
 
+def _shape(t: Column) -> Column:
+    """The text with each ASCII digit as '#' (and any '#' as '?')."""
+    return F.translate(t, "#0123456789", "?##########")
+
+
+def _field(t: Column, sep: str, i: int) -> Column:
+    """Field ``i`` (0, 1 or 2) of a text with exactly three ``sep``-separated fields."""
+    if i == 0:
+        return F.substring_index(t, sep, 1)
+    if i == 2:
+        return F.substring_index(t, sep, -1)
+    return F.substring_index(F.substring_index(t, sep, 2), sep, -1)
+
+
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     iso = F.concat_ws(
         "-",
@@ -46,28 +63,34 @@ def parse_day_first(c) -> Column:
     The text is trimmed and cut at the first space (which drops a trailing
     ``00:00:00``), then read as d/M/yyyy, d/M/yy or yyyy-M-d. Two-digit years
     69-99 mean 19xx and 00-68 mean 20xx.
+
+    The layout is recognised by the text's digit shape rather than by regular
+    expressions: one character mapping and a set lookup per value, several
+    times cheaper than matching and extracting with patterns, and exactly as
+    strict, so impossible dates such as 31/02/2026 still become null.
     """
     t = _first_token(c)
+    shape = _shape(t)
     long_year = _ymd(
-        F.regexp_extract(t, DAY_MONTH_YEAR, 3).cast("int"),
-        F.regexp_extract(t, DAY_MONTH_YEAR, 2),
-        F.regexp_extract(t, DAY_MONTH_YEAR, 1),
+        _field(t, "/", 2).try_cast("int"),
+        _field(t, "/", 1),
+        _field(t, "/", 0),
     )
-    yy = F.regexp_extract(t, DAY_MONTH_SHORT_YEAR, 3).cast("int")
+    yy = _field(t, "/", 2).try_cast("int")
     short_year = _ymd(
         F.when(yy >= TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000),
-        F.regexp_extract(t, DAY_MONTH_SHORT_YEAR, 2),
-        F.regexp_extract(t, DAY_MONTH_SHORT_YEAR, 1),
+        _field(t, "/", 1),
+        _field(t, "/", 0),
     )
     iso = _ymd(
-        F.regexp_extract(t, YEAR_MONTH_DAY, 1).cast("int"),
-        F.regexp_extract(t, YEAR_MONTH_DAY, 2),
-        F.regexp_extract(t, YEAR_MONTH_DAY, 3),
+        _field(t, "-", 0).try_cast("int"),
+        _field(t, "-", 1),
+        _field(t, "-", 2),
     )
     return (
-        F.when(t.rlike(DAY_MONTH_YEAR), long_year)
-        .when(t.rlike(DAY_MONTH_SHORT_YEAR), short_year)
-        .when(t.rlike(YEAR_MONTH_DAY), iso)
+        F.when(shape.isin(*DAY_MONTH_YEAR_SHAPES), long_year)
+        .when(shape.isin(*DAY_MONTH_SHORT_YEAR_SHAPES), short_year)
+        .when(shape.isin(*YEAR_MONTH_DAY_SHAPES), iso)
     )
 
 

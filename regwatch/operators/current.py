@@ -19,15 +19,37 @@ from regwatch.schema import CLEAN_REGISTER_COLUMNS
 def snapshots(df: DataFrame) -> DataFrame:
     """One row per snapshot: ``upload_id`` with its ``unit_id`` and ``as_of``.
 
-    A snapshot is one upload. Its unit and day are the values most of its rows
-    carry (ties to the lowest), so a stray row filed under the wrong upload
-    cannot split the snapshot in two. The aggregate keeps a tiny per-upload map
-    of counts, so it combines map-side before a small shuffle.
+    A snapshot is one upload. Its unit and day are the values most of its
+    records carry (ties to the lowest), so a stray record filed under the wrong
+    upload cannot split the snapshot in two.
+
+    Almost every upload carries one unit and one day, and then the minimum is
+    the answer. Minimum and maximum per upload are duplicate-insensitive
+    partial aggregates, so this pass needs no record-level distinct. Only the
+    uploads whose bounds differ go through the record count per value, and
+    their records reach that count through a semi-join on the (small) list of
+    mixed uploads.
     """
-    return df.groupBy("upload_id").agg(
-        F.mode("unit_id", deterministic=True).alias("unit_id"),
-        F.mode("as_of", deterministic=True).alias("as_of"),
+    bounds = df.groupBy("upload_id").agg(
+        F.min("unit_id").alias("_unit_lo"),
+        F.max("unit_id").alias("_unit_hi"),
+        F.min("as_of").alias("_day_lo"),
+        F.max("as_of").alias("_day_hi"),
     )
+    uniform = F.col("_unit_lo").eqNullSafe(F.col("_unit_hi")) & F.col("_day_lo").eqNullSafe(F.col("_day_hi"))
+    settled = bounds.where(uniform).select(
+        "upload_id", F.col("_unit_lo").alias("unit_id"), F.col("_day_lo").alias("as_of")
+    )
+    mixed_ids = bounds.where(~uniform).select("upload_id")
+    mixed = (
+        df.join(mixed_ids, "upload_id", "left_semi")
+        .groupBy("upload_id")
+        .agg(
+            F.mode("unit_id", deterministic=True).alias("unit_id"),
+            F.mode("as_of", deterministic=True).alias("as_of"),
+        )
+    )
+    return settled.unionByName(mixed)
 
 
 def snapshot_sequence(df: DataFrame) -> DataFrame:

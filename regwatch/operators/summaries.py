@@ -288,23 +288,32 @@ def expiry_calendar(clean: DataFrame) -> DataFrame:
     """Dated records per short label and review month per snapshot, zero-filled.
 
     The grid is every label times every month observed in that snapshot's dated
-    records; months nobody reviews are not added. Counts are aggregated first,
-    and the grid is built from the small per-snapshot label and month lists.
+    records; months nobody reviews are not added. Records are counted per
+    (snapshot, label, month) with a partial aggregate. Each (snapshot, label)
+    then carries its counts as a month-to-count map, and each snapshot its
+    sorted list of months; both hold at most one entry per distinct review
+    month. Exploding the month list against the map writes the zero-filled grid
+    inside one stage, so the grid itself is never shuffled or joined.
     """
     dated = (
         default_statuses(clean)
         .where(F.col("review_date").isNotNull())
-        .select(*SNAPSHOT, short_division("division").alias("label"), month_key("review_date").alias("month"))
+        .select("upload_id", short_division("division").alias("label"), month_key("review_date").alias("month"))
+    )
+    counts = dated.groupBy("upload_id", "label", "month").agg(F.count(F.lit(1)).alias("n"))
+    per_label = counts.groupBy("upload_id", "label").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("_by_month")
+    )
+    per_snapshot = counts.groupBy("upload_id").agg(F.array_sort(F.collect_set("month")).alias("_months"))
+    grid = (
+        per_label.join(per_snapshot, "upload_id")
+        .join(snapshots(clean), "upload_id")
+        .select(*SNAPSHOT, "label", "_by_month", F.explode("_months").alias("month"))
     )
-    counts = by_snapshot(clean, dated, ("label", "month"), F.count(F.lit(1)).alias("n"))
-    labels = counts.select("upload_id", "label").distinct()
-    months = counts.select(*SNAPSHOT, "month").distinct()
-    grid = months.join(labels, "upload_id")
-    out = grid.join(counts.select("upload_id", "label", "month", "n"), ["upload_id", "label", "month"], "left")
     first_day = F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd")
-    return out.select(
+    return grid.select(
         *SNAPSHOT, "label", "month", month_label(first_day).alias("month_label"),
-        F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"),
+        F.coalesce(F.try_element_at(F.col("_by_month"), F.col("month")), F.lit(0).cast("long")).alias("n"),
     )
 
 
