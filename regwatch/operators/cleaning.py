@@ -129,6 +129,9 @@ def checked_records(raw: DataFrame, prefix: str = CODE_PREFIX) -> DataFrame:
     read the raw text; the others read the clean values. Duplicate codes are
     counted per upload in a grouped aggregate joined back on (upload, code), so
     the big side is never gathered by code in one task; AQE splits a hot code.
+    The count and the join keep null codes (joined null-safely, never flagged)
+    so that no filter is pushed into one side only: both sides then read the
+    same distinct records and Spark computes that shuffle once.
     """
     records = distinct_records(raw)
     base = records.select(
@@ -138,14 +141,10 @@ def checked_records(raw: DataFrame, prefix: str = CODE_PREFIX) -> DataFrame:
         _blank(F.col("division")).alias("no_division"),
         _blank(F.col("category")).alias("no_category"),
     )
-    counts = (
-        base.where(F.col("doc_code").isNotNull())
-        .groupBy("upload_id", "doc_code")
-        .agg(F.count(F.lit(1)).alias("_code_records"))
-    )
+    counts = base.groupBy("upload_id", "doc_code").agg(F.count(F.lit(1)).alias("_code_records"))
     joined = base.join(
         counts.withColumnsRenamed({"upload_id": "_cu", "doc_code": "_cc"}),
-        on=(F.col("upload_id") == F.col("_cu")) & (F.col("doc_code") == F.col("_cc")),
+        on=F.col("upload_id").eqNullSafe(F.col("_cu")) & F.col("doc_code").eqNullSafe(F.col("_cc")),
         how="left",
     )
     status = F.col("status")
@@ -166,7 +165,7 @@ def checked_records(raw: DataFrame, prefix: str = CODE_PREFIX) -> DataFrame:
         ).alias("days_mismatch"),
         F.col("no_division"),
         F.col("no_category"),
-        F.coalesce(F.col("_code_records") > 1, F.lit(False)).alias("duplicate_code"),
+        F.coalesce(F.col("doc_code").isNotNull() & (F.col("_code_records") > 1), F.lit(False)).alias("duplicate_code"),
         (~code_format_ok(F.col("doc_code"), prefix)).alias("code_format"),
     )
 
