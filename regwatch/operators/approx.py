@@ -32,8 +32,23 @@ def days_left_quantiles(clean: DataFrame, quantiles=(0.1, 0.5, 0.9)) -> DataFram
 
 
 def distinct_documents(clean: DataFrame) -> DataFrame:
-    """Per unit: exact snapshot count and approximate count of distinct codes."""
-    return clean.groupBy("unit_id").agg(
-        F.count_distinct("upload_id").alias("snapshots"),
-        F.approx_count_distinct("doc_code", DISTINCT_RSD).alias("codes"),
+    """Per unit: exact snapshot count and approximate count of distinct codes.
+
+    The two counts are separate aggregates joined per unit. In one aggregate,
+    the exact distinct count would make Spark group by (unit, upload) first
+    and keep a sketch for every upload; apart, there is one sketch per unit,
+    merged map-side, and the exact count reads only (unit, upload) pairs.
+    """
+    snapshots = (
+        clean.select("unit_id", "upload_id")
+        .where(F.col("upload_id").isNotNull())
+        .distinct()
+        .groupBy(F.col("unit_id").alias("_unit"))
+        .agg(F.count(F.lit(1)).alias("snapshots"))
+    )
+    codes = clean.groupBy("unit_id").agg(F.approx_count_distinct("doc_code", DISTINCT_RSD).alias("codes"))
+    return codes.join(snapshots, F.col("unit_id").eqNullSafe(F.col("_unit")), "left").select(
+        "unit_id",
+        F.coalesce(F.col("snapshots"), F.lit(0).cast("long")).alias("snapshots"),
+        "codes",
     )

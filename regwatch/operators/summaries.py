@@ -284,6 +284,16 @@ def days_left_band(clean: DataFrame, spread: float = 0.15) -> DataFrame:
     )
 
 
+def _dated_counts(clean: DataFrame) -> DataFrame:
+    """Dated default-status records counted per snapshot, short label and review month."""
+    dated = (
+        default_statuses(clean)
+        .where(F.col("review_date").isNotNull())
+        .select("upload_id", short_division("division").alias("label"), month_key("review_date").alias("month"))
+    )
+    return dated.groupBy("upload_id", "label", "month").agg(F.count(F.lit(1)).alias("n"))
+
+
 def expiry_calendar(clean: DataFrame) -> DataFrame:
     """Dated records per short label and review month per snapshot, zero-filled.
 
@@ -295,12 +305,7 @@ def expiry_calendar(clean: DataFrame) -> DataFrame:
     month. Exploding the month list against the map writes the zero-filled grid
     inside one stage, so the grid itself is never shuffled or joined.
     """
-    dated = (
-        default_statuses(clean)
-        .where(F.col("review_date").isNotNull())
-        .select("upload_id", short_division("division").alias("label"), month_key("review_date").alias("month"))
-    )
-    counts = dated.groupBy("upload_id", "label", "month").agg(F.count(F.lit(1)).alias("n"))
+    counts = _dated_counts(clean)
     per_label = counts.groupBy("upload_id", "label").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("_by_month")
     )
@@ -321,11 +326,19 @@ def expiry_calendar_wide(clean: DataFrame) -> DataFrame:
     """The expiry calendar as a matrix: one row per snapshot and label, one column per month.
 
     Columns are the months observed in the input, in order; a cell is 0 when
-    the snapshot has no review in that month for the label.
+    the snapshot has no review in that month for the label. The month list is
+    collected first (one value per distinct review month, a small list); the
+    pivot then runs over the sparse counts and fills the gaps with 0, so the
+    zero-filled long grid is never built.
     """
-    long = expiry_calendar(clean)
-    months = [r["month"] for r in long.select("month").distinct().orderBy("month").collect()]
-    wide = long.groupBy(*SNAPSHOT, "label").pivot("month", months).agg(F.sum("n"))
+    counts = _dated_counts(clean)
+    months = [r["month"] for r in counts.select("month").distinct().orderBy("month").collect()]
+    wide = (
+        counts.join(snapshots(clean), "upload_id")
+        .groupBy(*SNAPSHOT, "label")
+        .pivot("month", months)
+        .agg(F.sum("n"))
+    )
     return wide.fillna(0, subset=months)
 
 

@@ -54,8 +54,10 @@ def test_wide_calendar_is_the_long_calendar_pivoted(spark, small_dir):
     long = {(r["upload_id"], r["label"], r["month"]): r["n"] for r in summaries.expiry_calendar(clean).collect()}
     wide = summaries.expiry_calendar_wide(clean)
     months = [c for c in wide.columns if c not in ("upload_id", "unit_id", "as_of", "label")]
-    assert months == sorted(months)
-    for r in wide.collect():
+    assert months == sorted(months) == sorted({m for _, _, m in long})
+    rows = wide.collect()
+    assert sorted((r["upload_id"], r["label"]) for r in rows) == sorted({(u, lab) for u, lab, _ in long})
+    for r in rows:
         for m in months:
             assert r[m] == long.get((r["upload_id"], r["label"], m), 0)
 
