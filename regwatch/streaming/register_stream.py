@@ -75,10 +75,21 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def _ingest(batch: DataFrame, tables: StreamTables) -> DataFrame:
-    """Append the batch's new records to the clean table; return them."""
+    """Append the batch's new records to the clean table; return them.
+
+    A record can only repeat one held in the same upload, so the held keys are
+    first narrowed to the batch's uploads (a semi-join on a short list of
+    upload ids) and only those reach the anti-join's shuffle. The cost of a
+    batch then follows the size of its own uploads, not the table's history.
+    """
     spark = batch.sparkSession
     keyed = keyed_clean_register(batch)
-    held = _read_or_empty(spark, tables.clean, CLEAN_DDL).select("upload_id", "record_key")
+    batch_uploads = keyed.select("upload_id").distinct()
+    held = (
+        _read_or_empty(spark, tables.clean, CLEAN_DDL)
+        .select("upload_id", "record_key")
+        .join(batch_uploads, "upload_id", "left_semi")
+    )
     fresh = keyed.join(held, ["upload_id", "record_key"], "left_anti").checkpoint(eager=True)
     if fresh.take(1):
         fresh.write.mode("append").partitionBy("unit_id").parquet(tables.clean)
