@@ -211,3 +211,49 @@ def lapse_episodes(clean: DataFrame) -> DataFrame:
         "unit_id", "doc_code", "start_upload_id", "start_as_of", "end_as_of",
         "snapshots", F.col("renewed_as_of").isNotNull().alias("renewed"), "renewed_as_of",
     )
+
+
+def division_compliance_history(clean: DataFrame) -> DataFrame:
+    """Percent valid per unit and division in every snapshot, and its change since the previous one.
+
+    Counts cover valid and expired records, as the dashboard's default filter
+    does. ``prev_pct_valid`` is the division's percent in the unit's previous
+    snapshot (snapshots ordered by ``as_of``, then ``upload_id``), null when
+    there is none or the division was absent from it; ``change`` is the
+    difference to one decimal, halves to even, and ``direction`` is ``up``,
+    ``down`` or ``flat`` (null without a previous figure). Records are counted
+    per (snapshot, division) first; the previous figure is then joined on
+    (previous snapshot, division), so no group is larger than one snapshot's
+    divisions.
+    """
+    from regwatch.functions import pct, round_half_even
+    from regwatch.functions.classes import DEFAULT_STATUSES
+
+    seq = snapshot_sequence(clean).select("upload_id", "unit_id", "as_of", "seq", "prev_upload_id")
+    counts = (
+        clean.where(F.col("status").isin(*DEFAULT_STATUSES))
+        .groupBy("upload_id", "division")
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == VALID).alias("valid"))
+        .withColumn("pct_valid", pct("valid", "total"))
+    )
+    now = counts.join(seq, "upload_id")
+    before = counts.select(
+        F.col("upload_id").alias("prev_upload_id"),
+        F.col("division").alias("_prev_division"),
+        F.col("pct_valid").alias("prev_pct_valid"),
+    )
+    joined = now.join(
+        before,
+        (now["prev_upload_id"] == before["prev_upload_id"]) & (now["division"] == before["_prev_division"]),
+        "left",
+    )
+    change = F.when(
+        F.col("prev_pct_valid").isNotNull(), round_half_even(F.col("pct_valid") - F.col("prev_pct_valid"))
+    )
+    direction = (
+        F.when(change > 0, F.lit("up")).when(change < 0, F.lit("down")).when(change == 0, F.lit("flat"))
+    )
+    return joined.select(
+        "unit_id", now["upload_id"], "as_of", "seq", "division", "total", "valid", "pct_valid",
+        "prev_pct_valid", change.alias("change"), direction.alias("direction"),
+    )

@@ -279,6 +279,11 @@ def lapse_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.lapse_episodes(_clean(spark, tables_dir))
 
 
+def division_compliance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent valid per unit and division in every snapshot, with the change since the previous one."""
+    return history.division_compliance_history(_clean(spark, tables_dir))
+
+
 # Trends ------------------------------------------------------------------------
 
 
