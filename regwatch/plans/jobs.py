@@ -87,26 +87,32 @@ def duplicate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures per snapshot: documents, valid, not valid, due soon and critical, with percentages."""
     return summaries.status_kpis(_clean(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welcome-page figures per unfiltered snapshot: documents, valid, expired, due in 90 and 30 days."""
     return summaries.overview_kpis(_clean(spark, tables_dir))
 
 
 def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each snapshot's percent valid beside the 80 % target, with the gap and its band."""
     return summaries.target_attainment(_clean(spark, tables_dir))
 
 
 def status_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, share and rank of each default status per snapshot, the rows of the status donut."""
     return summaries.status_composition(_clean(spark, tables_dir))
 
 
 def division_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and expired documents per owning division and snapshot, with the short label."""
     return summaries.division_status_counts(_clean(spark, tables_dir))
 
 
 def category_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and expired documents per category and snapshot."""
     return summaries.category_status_counts(_clean(spark, tables_dir))
 
 
@@ -116,42 +122,52 @@ def division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and snapshot: documents, valid, expired, percent valid, due soon and rank."""
     return summaries.category_summary(_clean(spark, tables_dir), WARN_DAYS)
 
 
 def division_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welcome-page table per division of every unfiltered snapshot, with the short label."""
     return summaries.division_overview(_clean(spark, tables_dir))
 
 
 def category_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welcome-page table per category of every unfiltered snapshot."""
     return summaries.category_overview(_clean(spark, tables_dir))
 
 
 def status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Division by status counts per snapshot, zero-filled, with percent valid and target band."""
     return summaries.status_matrix(_clean(spark, tables_dir))
 
 
 def division_status_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled counts per short division label and status, the stacked division chart."""
     return summaries.division_status_series(_clean(spark, tables_dir))
 
 
 def compliance_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full, normal or low compliance and an expired-documents flag per division and category."""
     return summaries.compliance_flags(_clean(spark, tables_dir))
 
 
 def days_left_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum and mean days left of valid documents per division, with a ±15 % band."""
     return summaries.days_left_band(_clean(spark, tables_dir))
 
 
 def expiry_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated documents per short label and review month per snapshot, zero-filled over observed pairs."""
     return summaries.expiry_calendar(_clean(spark, tables_dir))
 
 
 def expiry_calendar_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expiry calendar with one column per observed review month."""
     return summaries.expiry_calendar_wide(_clean(spark, tables_dir))
 
 
 def days_left_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days left of valid documents per snapshot in at most twenty equal-width bins."""
     return summaries.days_left_histogram(_clean(spark, tables_dir))
 
 
@@ -164,10 +180,12 @@ def current_register_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def division_drilldown(spark: SparkSession, tables_dir: str, division: str = "DIVISI PRODUKSI") -> DataFrame:
+    """One division's documents in each current register, with the division's totals on every row."""
     return summaries.division_drilldown(_current(spark, tables_dir), division)
 
 
 def category_drilldown(spark: SparkSession, tables_dir: str, category: str = "Tidak Dikategorikan") -> DataFrame:
+    """One category's documents in each current register, with the category's totals on every row."""
     return summaries.category_drilldown(_current(spark, tables_dir), category)
 
 
@@ -177,34 +195,42 @@ def status_refresh(spark: SparkSession, tables_dir: str, as_of=REFERENCE_DAY) ->
 
 
 def filter_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted division and category choices of each unit's current register."""
     return filters.filter_choices(_current(spark, tables_dir))
 
 
 def expiry_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid documents of each current register due within the warning window, critical tier first."""
     return expiry.expiry_alerts(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
 def alert_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Critical and due-soon document counts per current register."""
     return expiry.alert_tier_counts(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
 def expired_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expired documents of each current register, longest overdue first."""
     return expiry.expired_list(_current(spark, tables_dir))
 
 
 def row_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, days-left and row severity classes of every current-register document."""
     return expiry.row_severity(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
 def overdue_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expired documents of each current register aged into overdue buckets per division."""
     return expiry.overdue_aging(_current(spark, tables_dir))
 
 
 def expiry_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid documents due for review in each of the next twelve months, per unit and division."""
     return expiry.expiry_forecast(_current(spark, tables_dir))
 
 
 def urgency_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid documents of each current register classed critical, due soon or safe, with a weight."""
     return expiry.urgency_map(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
@@ -212,18 +238,22 @@ def urgency_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unit_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units ranked within their region by the percent valid of their current registers."""
     return units.unit_scorecard(_current(spark, tables_dir), tables.read_units(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
 def region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current registers rolled up to regions: units, documents, valid, expired, due soon, percent."""
     return units.region_rollup(_current(spark, tables_dir), tables.read_units(spark, tables_dir), WARN_DAYS)
 
 
 def division_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same short division label compared across units: overall, weakest and strongest percent."""
     return units.division_benchmark(_current(spark, tables_dir))
 
 
 def stale_registers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units whose latest CSV snapshot is older than 90 days on the reference day, or missing."""
     return units.stale_registers(
         tables.read_units(spark, tables_dir),
         tables.read_uploads(spark, tables_dir),
@@ -237,26 +267,32 @@ def stale_registers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean register narrowed by division, category and statuses, as the sidebar filters do."""
     return filters.filter_register(_clean(spark, tables_dir), division=FILTER_DIVISION)
 
 
 def register_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean records whose code or title matches a case-insensitive regular expression."""
     return filters.search_register(_clean(spark, tables_dir), SEARCH_PATTERN)
 
 
 def division_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every division spelling with its short label and how many spellings share that label."""
     return divisions.division_labels(_clean(spark, tables_dir))
 
 
 def division_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Division spellings grouped by a case-, space- and prefix-insensitive key."""
     return divisions.division_spelling_variants(_clean(spark, tables_dir))
 
 
 def approx_days_left_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of days left per unit and division."""
     return approx.days_left_quantiles(_clean(spark, tables_dir))
 
 
 def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct codes each unit has listed, with its exact snapshot count."""
     return approx.distinct_documents(_clean(spark, tables_dir))
 
 
@@ -264,18 +300,22 @@ def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def snapshot_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening, added, removed, renewed, newly expired and closing documents per snapshot pair."""
     return history.snapshot_bridge(_clean(spark, tables_dir))
 
 
 def document_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed per document between consecutive snapshots of its unit."""
     return history.document_changes(_clean(spark, tables_dir))
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Life of every code in every unit: first and last seen, snapshots, revisions, still current."""
     return history.revision_history(_clean(spark, tables_dir))
 
 
 def lapse_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive snapshots in which a document stayed expired, and when it was renewed."""
     return history.lapse_episodes(_clean(spark, tables_dir))
 
 
@@ -292,46 +332,57 @@ def _trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's supplied yearly counts, cleaned, with year-on-year change and percent change."""
     return _trend(spark, tables_dir)
 
 
 def trend_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last year of each unit's series, their counts and the net change."""
     return trend.trend_endpoints(_trend(spark, tables_dir))
 
 
 def trend_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year each unit's register was largest; the earliest year wins ties."""
     return trend.trend_peak(_trend(spark, tables_dir))
 
 
 def trend_largest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year of each unit's largest fall, with its count, change and percent change."""
     return trend.trend_largest_drop(_trend(spark, tables_dir))
 
 
 def trend_insight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years each unit's register grew and shrank, as listed in the trend summary."""
     return trend.trend_insight(_trend(spark, tables_dir))
 
 
 def trend_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening, yearly change and closing steps of each unit's waterfall, with the running level."""
     return trend.trend_waterfall(_trend(spark, tables_dir))
 
 
 def trend_recap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-on-year recap per unit with direction and signed change texts."""
     return trend.trend_recap(_trend(spark, tables_dir))
 
 
 def changed_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the years in which each unit's count changed."""
     return trend.changed_years(_trend(spark, tables_dir))
 
 
 def trend_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly document counts derived from each unit's published snapshots."""
     return trend.trend_from_snapshots(_clean(spark, tables_dir))
 
 
 def trend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplied yearly counts beside the counts derived from snapshots, with differences."""
     return trend.trend_reconciliation(_trend(spark, tables_dir), trend.trend_from_snapshots(_clean(spark, tables_dir)))
 
 
 def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line per unit through its yearly counts, projected one year ahead."""
     return trend.trend_forecast(_trend(spark, tables_dir))
 
 
@@ -339,18 +390,21 @@ def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workbook_register_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register records of every form's first sheet, computed against the upload day."""
     return workbook.workbook_register_rows(
         tables.read_sheet_rows(spark, tables_dir), tables.read_uploads(spark, tables_dir)
     )
 
 
 def workbook_trend_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly counts from the optional trend sheet of every form, unusable rows dropped."""
     return workbook.workbook_trend_rows(
         tables.read_sheet_rows(spark, tables_dir), tables.read_uploads(spark, tables_dir)
     )
 
 
 def workbook_form_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per form: sheet rows, register rows kept, wrong-case prefixes, short rows and trend rows."""
     return workbook.workbook_form_profile(
         tables.read_sheet_rows(spark, tables_dir), tables.read_uploads(spark, tables_dir)
     )
