@@ -28,7 +28,7 @@ from regwatch.operators import (
 )
 from regwatch.plans import dashboard, publish, refresh
 from regwatch.session import work_path
-from regwatch.sources import tables
+from regwatch.sources import sinks, tables
 from regwatch.streaming import register_stream
 
 # Dashboard defaults: warning and critical windows in days.
@@ -189,6 +189,18 @@ def category_drilldown(spark: SparkSession, tables_dir: str, category: str = "Ti
     return summaries.category_drilldown(_current(spark, tables_dir), category)
 
 
+def register_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's current register exported as CSV per snapshot and read back, cleaned.
+
+    The export goes to a new folder under the shared checkpoint folder. The
+    records read back are cleaned record by record (no second distinct), so the
+    result equals the current register exactly when the export round-trips.
+    """
+    target = work_path(spark, "register_export")
+    sinks.export_register(_current(spark, tables_dir), target, partition_by=sinks.SNAPSHOT_KEYS)
+    return cleaning.clean_columns(sinks.read_exported_register(spark, target))
+
+
 def status_refresh(spark: SparkSession, tables_dir: str, as_of=REFERENCE_DAY) -> DataFrame:
     """The current register with days left and status recomputed for ``as_of``."""
     return current.refresh_status(_current(spark, tables_dir), as_of)

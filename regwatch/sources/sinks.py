@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regwatch.functions.classes import DEFAULT_STATUSES
 from regwatch.operators.filters import filter_register, search_register
+from regwatch.schema import RECORD_TEXT_COLUMNS
+from regwatch.sources.register_csv import read_register_csv
 
 # Register CSV headers of the stored columns, in file order.
 EXPORT_HEADERS = (
@@ -30,13 +32,13 @@ PARSED_DATE_HEADERS = (("effective_date", "Tgl_Berlaku_dt"), ("review_date", "Tg
 VIEW_DAYS_HEADER = "Sisa Hari"
 
 
-def _write_csv(df: DataFrame, path: str, mode: str) -> None:
+def _write_csv(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...] = ()) -> None:
     (
         df.write.mode(mode)
+        .partitionBy(*partition_by)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
@@ -44,14 +46,45 @@ def _write_csv(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def export_register(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def export_register(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: tuple[str, ...] = (),
+) -> None:
     """Write the whole register as CSV: stored columns plus the two parsed dates.
 
     Output is a folder of part files written in parallel; quoting keeps commas,
-    quotes and line breaks in titles intact, and outer white space is kept.
+    quotes and line breaks in titles intact, and outer white space is kept. An
+    empty text is written as ``""`` and a missing one as nothing, so reading the
+    file back tells them apart. With ``partition_by`` (for example ``upload_id, unit_id, as_of``) each
+    snapshot gets its own folder, named by those keys, so files can be handed
+    out per unit or read back with their keys.
     """
     cols = [F.col(c).alias(h) for c, h in EXPORT_HEADERS + PARSED_DATE_HEADERS]
-    _write_csv(df.select(*cols), path, mode)
+    _write_csv(df.select(*cols, *partition_by), path, mode, partition_by)
+
+
+# Folder names of a register exported with partition_by=SNAPSHOT_KEYS.
+SNAPSHOT_KEYS = ("upload_id", "unit_id", "as_of")
+_SNAPSHOT_FOLDERS = r"/upload_id=(-?[0-9]+)/unit_id=(-?[0-9]+)/as_of=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
+
+
+def read_exported_register(spark: SparkSession, path: str) -> DataFrame:
+    """Raw register rows of a register exported per snapshot, keys taken from the folder names.
+
+    Returns the ``register_rows`` columns, with ``loaded_at`` the files'
+    modification time, ready for the same cleaning as any CSV snapshot.
+    """
+    text = read_register_csv(spark, path, keep_empty=True)
+    source = F.col("source")
+    return text.select(
+        F.regexp_extract(source, _SNAPSHOT_FOLDERS, 1).cast("long").alias("upload_id"),
+        F.regexp_extract(source, _SNAPSHOT_FOLDERS, 2).cast("long").alias("unit_id"),
+        F.regexp_extract(source, _SNAPSHOT_FOLDERS, 3).cast("date").alias("as_of"),
+        "loaded_at",
+        *RECORD_TEXT_COLUMNS,
+    )
 
 
 def export_view(

@@ -156,6 +156,7 @@ EXPORT_ROWS = [
     ("1", "WB-AAA-PS-01", 'Receive, check and "tag" goods', "00", "AAA", "DIVISI PRODUKSI", "01/01/2024", "31/12/2026", "100", "100 hari lagi", "Berlaku"),
     ("2", "WB-AAA-PS-02", "Night\nshift hand-over", "01", "AAA", "DIVISI MUTU", "01/01/2023", "01/01/2025", "-300", "300 hari yang lalu", "Tidak Berlaku"),
     ("3", "WB-BBB-PS-01", "Calibration of scales", "02", "BBB", "DIVISI MUTU", "01/01/2024", "TBD", "0", "0 hari lagi", "Berlaku"),
+    ("", "WB-CCC-PS-01", None, "01", "   ", " \t ", "", "", "", "", "Berlaku"),
 ]
 
 
@@ -177,15 +178,22 @@ def _read_back(spark, folder, rel):
     )
     files = [f for f in os.listdir(os.path.join(folder, rel)) if f.endswith(".csv")]
     assert len(files) == 1
-    return read_register_csv(spark, folder, uploads.withColumn("source", F.lit(f"{rel}/{files[0]}")))
+    return read_register_csv(spark, folder, uploads.withColumn("source", F.lit(f"{rel}/{files[0]}")), keep_empty=True)
+
+
+def _sort_key(row) -> tuple:
+    return tuple("" if v is None else str(v) for v in row)
 
 
 def test_export_register_round_trips(spark, scratch):
     clean = _clean(spark)
     export_register(clean.coalesce(1), os.path.join(scratch, "export"))
     back = cleaning.clean_register(_read_back(spark, scratch, "export"))
-    cols = ["row_no", "doc_code", "doc_name", "revision", "category", "division", "review_text", "days_left", "status", "review_date"]
-    assert sorted(back.select(*cols).collect()) == sorted(clean.select(*cols).collect())
+    cols = ["row_no", "doc_code", "doc_name", "revision", "category", "division", "effective_text",
+            "review_text", "days_left", "validity_text", "status", "review_date"]
+    assert sorted(back.select(*cols).collect(), key=_sort_key) == sorted(clean.select(*cols).collect(), key=_sort_key)
+    blank = back.where(F.col("doc_code") == "WB-CCC-PS-01").collect()[0]
+    assert (blank["category"], blank["division"], blank["doc_name"], blank["row_no"]) == ("", "", None, None)
 
 
 def test_export_view_filters_and_renames(spark, scratch):
