@@ -16,6 +16,11 @@ from regwatch.functions import days_until, status_from_days, validity_text
 from regwatch.schema import CLEAN_REGISTER_COLUMNS
 
 
+# Most uploads whose records disagree on unit or day that are listed by id;
+# beyond it they are selected by a semi-join instead.
+MIXED_LIST_LIMIT = 10_000
+
+
 def snapshots(df: DataFrame) -> DataFrame:
     """One row per snapshot: ``upload_id`` with its ``unit_id`` and ``as_of``.
 
@@ -25,10 +30,13 @@ def snapshots(df: DataFrame) -> DataFrame:
 
     Almost every upload carries one unit and one day, and then the minimum is
     the answer. Minimum and maximum per upload are duplicate-insensitive
-    partial aggregates, so this pass needs no record-level distinct. Only the
-    uploads whose bounds differ go through the record count per value, and
-    their records reach that count through a semi-join on the (small) list of
-    mixed uploads.
+    partial aggregates, so this pass reads three columns and needs no
+    record-level distinct. Only uploads whose bounds differ need the record
+    count per value. They are found first by a small job over the same three
+    columns. With none, that part of the plan is left out, so the records are
+    not scanned a second time. Up to ``MIXED_LIST_LIMIT`` of them are selected
+    by id, a filter the scan can use to skip data. More than that are selected
+    by a semi-join.
     """
     bounds = df.groupBy("upload_id").agg(
         F.min("unit_id").alias("_unit_lo"),
@@ -41,13 +49,17 @@ def snapshots(df: DataFrame) -> DataFrame:
         "upload_id", F.col("_unit_lo").alias("unit_id"), F.col("_day_lo").alias("as_of")
     )
     mixed_ids = bounds.where(~uniform).select("upload_id")
-    mixed = (
-        df.join(mixed_ids, "upload_id", "left_semi")
-        .groupBy("upload_id")
-        .agg(
-            F.mode("unit_id", deterministic=True).alias("unit_id"),
-            F.mode("as_of", deterministic=True).alias("as_of"),
-        )
+    listed = [r["upload_id"] for r in mixed_ids.limit(MIXED_LIST_LIMIT + 1).collect()]
+    if not listed:
+        return settled
+    if len(listed) <= MIXED_LIST_LIMIT and None not in listed:
+        mixed_records = df.where(F.col("upload_id").isin(listed))
+    else:
+        ids = mixed_ids.select(F.col("upload_id").alias("_mixed_upload"))
+        mixed_records = df.join(ids, F.col("upload_id").eqNullSafe(F.col("_mixed_upload")), "left_semi")
+    mixed = mixed_records.groupBy("upload_id").agg(
+        F.mode("unit_id", deterministic=True).alias("unit_id"),
+        F.mode("as_of", deterministic=True).alias("as_of"),
     )
     return settled.unionByName(mixed)
 

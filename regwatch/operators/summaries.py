@@ -309,7 +309,13 @@ def expiry_calendar(clean: DataFrame) -> DataFrame:
     per_label = counts.groupBy("upload_id", "label").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("_by_month")
     )
-    per_snapshot = counts.groupBy("upload_id").agg(F.array_sort(F.collect_set("month")).alias("_months"))
+    # Months come from the per-label maps rather than from the counts, so both
+    # sides share one aggregate and the records are read and counted once.
+    per_snapshot = (
+        per_label.select("upload_id", F.explode(F.map_keys("_by_month")).alias("month"))
+        .groupBy("upload_id")
+        .agg(F.array_sort(F.collect_set("month")).alias("_months"))
+    )
     grid = (
         per_label.join(per_snapshot, "upload_id")
         .join(snapshots(clean), "upload_id")
