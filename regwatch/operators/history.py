@@ -135,26 +135,23 @@ def revision_history(clean: DataFrame) -> DataFrame:
 
     ``last_revision`` is the largest revision text among the code's records in
     the latest snapshot holding it. Per-snapshot rows are aggregated first, so
-    the final group per code has one row per snapshot.
+    the final group per code has one row per snapshot. Every per-snapshot
+    figure (first and last day, largest revision, set of revisions) ignores
+    repeats, so Catalyst needs no record-level distinct for this report.
     """
     coded = clean.where(F.col("doc_code").isNotNull())
     per_snap = coded.groupBy("unit_id", "doc_code", "upload_id").agg(
         F.min("as_of").alias("_first"),
         F.max("as_of").alias("_last"),
         F.max("revision").alias("_rev"),
+        F.collect_set("revision").alias("_revs"),
     )
     life = per_snap.groupBy("unit_id", "doc_code").agg(
         F.min("_first").alias("first_seen"),
         F.max("_last").alias("last_seen"),
         F.count(F.lit(1)).alias("snapshots"),
         F.max_by("_rev", F.struct("_last", "upload_id")).alias("last_revision"),
-    )
-    revisions = (
-        coded.where(F.col("revision").isNotNull())
-        .groupBy("unit_id", "doc_code", "revision")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("unit_id", "doc_code")
-        .agg(F.count(F.lit(1)).alias("revisions"))
+        F.size(F.array_distinct(F.flatten(F.collect_list("_revs")))).cast("long").alias("revisions"),
     )
     now = (
         current_register(clean)
@@ -164,11 +161,9 @@ def revision_history(clean: DataFrame) -> DataFrame:
         .withColumn("current", F.lit(True))
     )
     return (
-        life.join(revisions, ["unit_id", "doc_code"], "left")
-        .join(now, ["unit_id", "doc_code"], "left")
+        life.join(now, ["unit_id", "doc_code"], "left")
         .select(
-            "unit_id", "doc_code", "first_seen", "last_seen", "snapshots",
-            F.coalesce(F.col("revisions"), F.lit(0).cast("long")).alias("revisions"),
+            "unit_id", "doc_code", "first_seen", "last_seen", "snapshots", "revisions",
             "last_revision",
             F.coalesce(F.col("current"), F.lit(False)).alias("current"),
         )
