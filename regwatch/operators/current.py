@@ -16,8 +16,8 @@ from regwatch.functions import days_until, status_from_days, validity_text
 from regwatch.schema import CLEAN_REGISTER_COLUMNS
 
 
-# Most uploads whose records disagree on unit or day that are listed by id;
-# beyond it they are selected by a semi-join instead.
+# Uploads whose records disagree on unit or day are selected by a list of ids
+# when there are at most this many, and by a semi-join when there are more.
 MIXED_LIST_LIMIT = 10_000
 
 
