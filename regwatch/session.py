@@ -14,11 +14,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings the reports rely on: AQE re-plans joins and partition counts from
-# measured sizes, and timestamps are read in UTC.
+# measured sizes, also for persisted intermediates such as a dashboard page
+# (otherwise a cached plan keeps the partition count of its last shuffle), and
+# timestamps are read in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
