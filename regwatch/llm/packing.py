@@ -35,7 +35,9 @@ SENTENCE_CUT = 48  # tokens of padding that a cut between sentences may save bef
 INNER_CUT = 192  # the same for a cut inside a sentence
 INNER_STEP = 256  # distance of the places offered for such cuts
 BLOCK = 1_000_000  # tokens packed at once
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_200_000
+MARKS = (",", ".", "!", "?", ";", ":")
+WORD_END = "</w>"  # of the tokens that end a word
 PIECES = StructType([
     StructField(name, LongType())
     for name in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -54,22 +56,46 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
-        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.removesuffix("</w>")[-1:] in tuple(".!?")]
-        self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        self.ends_sentence[ends] = True
+        size = self.tokenizer.get_vocab_size() + 1
+        self.ends_word, self.ends_sentence = np.zeros(size, bool), np.zeros(size, bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.ends_word[number] = token.endswith(WORD_END)
+            self.ends_sentence[number] = token.removesuffix(WORD_END)[-1:] in (".", "!", "?")
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words.
+
+        Letters and the mark after them are encoded apart. Words of letters only are
+        encoded as one text, whose tokens show where each word ends.
+        """
+        marked = [word for word in words if word[-1:] in MARKS and word[:-1].isalpha()]
+        words = words.difference(marked).union(word[:-1] for word in marked if word[:-1] not in self.known)
+        plain = [word for word in words if word.isalpha()]
+        other = [word for word in words if not word.isalpha()] + [mark for mark in MARKS if mark not in self.known]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) == len(plain):
+            packed = ids.tobytes()
+            self.known.update(zip(plain, (packed[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=False)), strict=True))
+        else:
+            other += plain
+        self.known.update(zip(other, self._encode(other), strict=True))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = [word for word in set(words) if word not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                known[""] = b""
-                new = list(set(words) - {""})
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = {word for word, ids in zip(words, found, strict=True) if ids is None}
+            if len(self.known) + len(new) > CACHED_WORDS:
+                self.known = {"": b""}
+                new = set(words) - {""}
+            self._learn(new)
+            found = map(self.known.__getitem__, words)
+        return np.frombuffer(b"".join(found), "<u4")
 
 
 @lru_cache(maxsize=1)
