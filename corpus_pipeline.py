@@ -36,8 +36,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in some language. A missing ``lang`` is filled with the language found."""
-    found = identify_languages(_as_struct(docs), language_model(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents in some language. A missing ``lang`` is filled with the language found.
+
+    Where no document has a language to learn from, those with letters stay as they are.
+    """
+    model = language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(_as_struct(docs), model).where(F.col("lang_pred") != UNKNOWN)
     filled = found.withColumn("_doc", F.col("_doc").withField("lang", F.coalesce("_doc.lang", "lang_pred")))
     return filled.select(_columns(filled, docs))
 

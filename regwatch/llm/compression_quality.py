@@ -87,15 +87,18 @@ def train_compression_model(sample: list[tuple[str, int]], size: int = 400_000,
 
 
 def score_quality(
-    docs: DataFrame, model: CompressionModel, threshold: float = 0.3, text: str = "text", carry: list[str] | None = None
+    docs: DataFrame, model: CompressionModel | None, threshold: float = 0.3, text: str = "text", carry: list[str] | None = None
 ) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``threshold``), from each whole text.
 
     A null text counts as empty; an empty text compresses alike with both
-    dictionaries and gets the score of that. Input columns of these names are replaced.
+    dictionaries and gets the score of that. Without a model, for want of labels, every
+    score is 0.5. Input columns of these names are replaced.
     """
 
     def make() -> Callable[[list[str | None]], tuple]:
+        if model is None:
+            return lambda texts: (np.full(len(texts), 0.5), np.full(len(texts), int(threshold <= 0.5), np.int32))
         difference = SizeDifference(model.good, model.bad)
 
         def score(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -105,9 +105,12 @@ def predict(model: KernelModel, texts: list[str | None]) -> tuple[list[str], np.
     return [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], np.where(known, scores, 0.0)
 
 
-def identify_languages(docs: DataFrame, model: KernelModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
+def identify_languages(docs: DataFrame, model: KernelModel | None, text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), found from each whole text; input columns of these names are replaced.
 
-    A null text or one without letters gets ``und`` and a score of 0.
+    A null text or one without letters gets ``und`` and a score of 0, and without a
+    model, for want of labels, every text does.
     """
+    if model is None:
+        return map_texts(docs, lambda: lambda texts: ([UNKNOWN] * len(texts), np.zeros(len(texts))), ADDED, text, carry)
     return map_texts(docs, lambda: lambda texts: predict(model, texts), ADDED, text, carry)

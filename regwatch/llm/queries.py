@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regwatch.llm.byte_pairs import encode_documents
-from regwatch.llm.compression_quality import score_quality, train_compression_model
+from regwatch.llm.compression_quality import CompressionModel, score_quality, train_compression_model
 from regwatch.llm.language_kernel import KernelModel, identify_languages, train_language_kernel
 from regwatch.llm.line_rules import judge_documents
 from regwatch.llm.ngram_join import join_near_duplicates
@@ -24,16 +24,28 @@ URL_RULES = [
 ]
 
 
-def language_model(docs: DataFrame, per_language: int = 400) -> KernelModel:
-    """A language model learned from at most ``per_language`` texts of each language, none of them held out."""
+def language_model(docs: DataFrame, per_language: int = 400) -> KernelModel | None:
+    """A language model learned from at most ``per_language`` texts of each language, none of them held out; null without labels."""
     known = docs.where(fold("doc_id", 5) != 0)
-    return train_language_kernel(labelled_texts(docs, known, "lang", per_language))
+    sample = labelled_texts(docs, known, "lang", per_language)
+    return train_language_kernel(sample) if sample else None
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> ToxicityModel:
-    """A toxicity model learned from at most ``per_label`` texts of each label, none of them held out."""
+def toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> ToxicityModel | None:
+    """A toxicity model learned from at most ``per_label`` texts of each label, none of them held out; null without both labels."""
     known = labels.where(fold("doc_id", 4) != 2)
-    return train_toxicity_network(labelled_texts(docs, known, "toxic", per_label))
+    sample = labelled_texts(docs, known, "toxic", per_label)
+    return train_toxicity_network(sample) if _both(sample) else None
+
+
+def quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> CompressionModel | None:
+    """A quality model learned from at most ``per_label`` texts of each label, none of them held out; null without both labels."""
+    sample = labelled_texts(docs, labels.where(fold("doc_id", 5) != 0), "quality", per_label)
+    return train_compression_model(sample) if _both(sample) else None
+
+
+def _both(sample: list[tuple[str, object]]) -> bool:
+    return {0, 1} <= {label for _, label in sample}
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +80,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    model = train_compression_model(labelled_texts(docs, labels.where(fold("doc_id", 5) != 0), "quality", 3000))
     held_out = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text")
-    return score_quality(held_out, model, carry=["doc_id", "held_out"])
+    return score_quality(held_out, quality_model(docs, labels), carry=["doc_id", "held_out"])
 
 
 def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ STRIDE = 16
 TRIGRAMS = 512  # buckets for letter trigrams
 CACHED_WORDS = 200_000
 BATCH = 2048  # windows scored at once
+WORDS_AT_ONCE = 4096
 WORD = re.compile(r"\w+")
 ADDED = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType())])
 Weights = dict[str, np.ndarray]
@@ -37,8 +39,8 @@ class ToxicityModel:
     calibration: np.ndarray
 
 
-def trigram_shares(words: list[str]) -> np.ndarray:
-    """For each word, the share of its letter trigrams (edges marked) in each bucket."""
+def trigram_counts(words: list[str]) -> np.ndarray:
+    """For each word, how many of its letter trigrams (edges marked) fall into each bucket, up to 255."""
     points = [np.frombuffer(f"<{word}>".encode("utf-32-le", "surrogatepass"), "<u4") for word in words]
     sizes = np.array([len(p) - 2 for p in points])
     flat = np.concatenate(points).astype(np.uint64)
@@ -47,7 +49,11 @@ def trigram_shares(words: list[str]) -> np.ndarray:
     rows = np.repeat(np.arange(len(words)), sizes)
     buckets = ((mixed >> np.uint64(7)) % TRIGRAMS).astype(np.int64)
     counts = np.bincount(rows * TRIGRAMS + buckets, minlength=len(words) * TRIGRAMS)
-    return (counts.reshape(-1, TRIGRAMS) / sizes[:, None]).astype(np.float32)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, TRIGRAMS)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True, dtype=np.float32), 1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -110,9 +116,13 @@ def _strongest(scores: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
     return np.stack([top, np.minimum(other, top), np.ones(count)], axis=1).astype(np.float64)
 
 
-def _input_gates(w: Weights, own: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def _input_gates(w: Weights, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The input part of both directions' gates for words given by their own vector's row and trigrams."""
-    return (w["words"][own] + shares @ w["trigrams"]) @ w["input"] + w["shift"]
+    out = np.empty((len(own), w["input"].shape[1]), np.float32)
+    for i in range(0, len(own), WORDS_AT_ONCE):
+        some = slice(i, i + WORDS_AT_ONCE)
+        out[some] = (w["words"][own[some]] + _shares(counts[some]) @ w["trigrams"]) @ w["input"] + w["shift"]
+    return out
 
 
 class ToxicityScorer:
@@ -130,10 +140,10 @@ class ToxicityScorer:
         first = len(self.places) + 1
         while first + len(words) > len(self.gates):
             self.gates = np.concatenate([self.gates, np.zeros_like(self.gates)])
-        for i in range(0, len(words), 4096):
-            some = words[i : i + 4096]
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            some = words[i : i + WORDS_AT_ONCE]
             own = np.array([self.model.words.get(word, 0) for word in some])
-            self.gates[first + i : first + i + len(some)] = _input_gates(self.model.weights, own, trigram_shares(some))
+            self.gates[first + i : first + i + len(some)] = _input_gates(self.model.weights, own, trigram_counts(some))
         self.places.update(zip(words, range(first, first + len(words)), strict=True))
 
     def logits(self, texts: list[str | None]) -> np.ndarray:
@@ -228,17 +238,22 @@ def train_toxicity_network(
     if not 0 < labels.sum() < len(labels):
         raise ValueError("both toxic and other labelled texts are needed")
     rng = np.random.default_rng(seed)
-    listed = [WORD.findall(text.lower()) for text, _ in sample]
+    same: dict[str, str] = {}  # one string for all places of a word
+    listed = [[same.setdefault(word, word) for word in WORD.findall(text.lower())] for text, _ in sample]
     times = Counter(word for words in listed for word in set(words))
     every = sorted(times)
     frequent = sorted((-n, word) for word, n in times.items() if n >= least_texts)[:most_words]
     numbers = {word: i for i, (_, word) in enumerate(frequent, 1)}
     place = {word: i for i, word in enumerate(every, 1)}
     own = np.array([0, *(numbers.get(word, 0) for word in every)])
-    shares = np.concatenate([np.zeros((1, TRIGRAMS), np.float32), *(trigram_shares(every[i : i + 4096]) for i in range(0, len(every), 4096))])
+    counts = np.zeros((len(every) + 1, TRIGRAMS), np.uint8)
+    for i in range(0, len(every), WORDS_AT_ONCE):
+        some = every[i : i + WORDS_AT_ONCE]
+        counts[i + 1 : i + 1 + len(some)] = trigram_counts(some)
     windows = [cut_windows(np.array([place[word] for word in words], np.int64)) for words in listed]
     texts_of = np.repeat(np.arange(len(sample)), [len(x) for x in windows])
-    every_window = np.concatenate(windows)
+    every_window = np.concatenate(windows).astype(np.int32)
+    del same, windows
 
     draw = lambda *shape: rng.normal(0, 0.3 / np.sqrt(shape[0]) * 2, shape).astype(np.float32)
     w: Weights = {
@@ -255,7 +270,7 @@ def train_toxicity_network(
     w["words"][0] = 0
     adam = _Adam(w, 0.01)
     cost = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    scores = odds[own[every_window]].sum(axis=1) + 1e-3 * rng.random(len(every_window))
+    scores = np.array([odds[own[window]].sum() for window in every_window]) + 1e-3 * rng.random(len(every_window))
     batches = max(4, len(sample) // 64)
     for _ in range(passes):
         order = np.lexsort((-scores, texts_of))
@@ -266,11 +281,11 @@ def train_toxicity_network(
                 if places[0]:  # place 0 is the empty one
                     places, inverse = np.append(0, places), inverse + 1
                 steps_first = inverse.reshape(len(some), WINDOW).T
-                gradients = _gradients(w, own[places], shares[places], steps_first, labels[some], cost[some] / len(some))
+                gradients = _gradients(w, own[places], _shares(counts[places]), steps_first, labels[some], cost[some] / len(some))
                 for name in ("words", "trigrams"):
                     gradients[name] += 1e-4 * w[name]
                 adam.step(gradients)
-        scores = window_scores(w, _input_gates(w, own, shares), every_window)
+        scores = window_scores(w, _input_gates(w, own, counts), every_window)
     inputs = _strongest(scores, texts_of, len(sample))
     fit = np.array([0.0, 0.0, 0.0])
     for _ in range(50):  # Newton steps for the logistic curve over a text's two strongest windows
@@ -281,15 +296,17 @@ def train_toxicity_network(
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text", carry: list[str] | None = None
+    docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.3, text: str = "text", carry: list[str] | None = None
 ) -> DataFrame:
     """Add ``score`` (0 to 1, higher is more toxic) and ``predicted`` (1 from ``threshold``), from every window of each text.
 
-    A null text counts as empty and is scored as a window without words. Input
-    columns of these names are replaced.
+    A null text counts as empty and is scored as a window without words. Without a
+    model, for want of labels, every score is 0. Input columns of these names are replaced.
     """
 
-    def make():
+    def make() -> Callable[[list[str | None]], tuple]:
+        if model is None:
+            return lambda texts: (np.zeros(len(texts)), np.zeros(len(texts), np.int32))
         scorer = ToxicityScorer(model)
 
         def score(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
