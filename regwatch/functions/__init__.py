@@ -24,6 +24,7 @@ from regwatch.functions.dates import (
 )
 from regwatch.functions.numbers import (
     coerce_days_left,
+    number_text,
     integer_text,
     pct,
     round_half_even,
@@ -42,6 +43,7 @@ __all__ = [
     "blank_to_null",
     "code_category",
     "coerce_days_left",
+    "number_text",
     "compliance_flag",
     "days_class",
     "days_until",

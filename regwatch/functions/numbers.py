@@ -10,6 +10,16 @@ from regwatch.functions.text import strip_ws
 
 # Integer text: digits with an optional leading minus sign.
 INTEGER_TEXT = r"^-?[0-9]+$"
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def number_text(c) -> Column:
+    """Trimmed text as a double when it is written as a decimal number, else null.
+
+    A plain cast would also read ``12d`` and ``1f``, as Java does.
+    """
+    t = strip_ws(c)
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
 def coerce_days_left(c) -> Column:
@@ -19,7 +29,7 @@ def coerce_days_left(c) -> Column:
     A plain cast to bigint would null ``'12.7'``, so the text goes through
     double first.
     """
-    parsed = strip_ws(c).try_cast("double").try_cast("long")
+    parsed = number_text(c).try_cast("long")
     return F.coalesce(parsed, F.lit(0).cast("long"))
 
 

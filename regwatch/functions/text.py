@@ -73,7 +73,7 @@ def division_norm(c) -> Column:
     up = F.upper(as_col(c))
     collapsed = F.regexp_replace(up, r"(?U)\s+", " ")
     trimmed = F.btrim(collapsed, F.lit(" "))
-    amp = F.regexp_replace(trimmed, r" ?& ?", " DAN ")
+    amp = F.regexp_replace(F.regexp_replace(trimmed, "&", " DAN "), " +", " ")
     return F.regexp_replace(amp, r"^DIVISI ", "")
 
 

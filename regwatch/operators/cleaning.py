@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from regwatch.functions import (
     coerce_days_left,
+    number_text,
     integer_text,
     parse_day_first,
     strip_ws,
@@ -137,7 +138,7 @@ def checked_records(raw: DataFrame, prefix: str = CODE_PREFIX) -> DataFrame:
     base = records.select(
         *_clean_exprs(),
         _blank(F.col("days_left_text")).alias("_days_blank"),
-        strip_ws("days_left_text").try_cast("double").isNull().alias("_days_unreadable"),
+        number_text("days_left_text").isNull().alias("_days_unreadable"),
         _blank(F.col("division")).alias("no_division"),
         _blank(F.col("category")).alias("no_category"),
     )

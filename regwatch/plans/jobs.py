@@ -52,7 +52,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current.current_register(_clean(spark, tables_dir))
+    """Records of each unit's latest snapshot. Other uploads' rows are left out before the record distinct."""
+    raw = _raw(spark, tables_dir)
+    latest = current.latest_snapshots(cleaning.clean_register(raw)).select("upload_id")
+    return cleaning.clean_register(raw.join(latest, "upload_id", "left_semi"))
 
 
 # Cleaning and checks ---------------------------------------------------------
@@ -441,9 +444,15 @@ def snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.published_summary(publish.read_published(spark, target), uploads)
 
 
+# Files that one micro-batch of the register stream takes, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, tables_dir: str) -> register_stream.StreamTables:
     root = work_path(spark, "register_stream")
-    return register_stream.run_register_stream(spark, tables_dir, root, glob="register_rows.parquet")
+    # as a pattern, the table may be one file or a folder of part files
+    source = f"{tables_dir.rstrip('/')}/register_rows.parque[t]"
+    return register_stream.run_register_stream(spark, source, root, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_register_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,4 +493,5 @@ def register_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_uploads(spark, tables_dir),
         tables.read_trend_rows(spark, tables_dir),
         work_path(spark, "register_refresh_run"),
+        run_id="full",
     )

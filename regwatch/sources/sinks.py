@@ -33,6 +33,8 @@ VIEW_DAYS_HEADER = "Sisa Hari"
 
 
 def _write_csv(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...] = ()) -> None:
+    if partition_by:  # one file for a small partition, several for a large one
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (
         df.write.mode(mode)
         .partitionBy(*partition_by)

@@ -75,7 +75,7 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def _ingest(batch: DataFrame, tables: StreamTables) -> DataFrame:
-    """Append the batch's new records to the clean table; return them.
+    """Append the batch's new records to the clean table; return all of the batch's records.
 
     A record can only repeat one held in the same upload, so the held keys are
     first narrowed to the batch's uploads (a semi-join on a short list of
@@ -83,7 +83,7 @@ def _ingest(batch: DataFrame, tables: StreamTables) -> DataFrame:
     batch then follows the size of its own uploads, not the table's history.
     """
     spark = batch.sparkSession
-    keyed = keyed_clean_register(batch)
+    keyed = keyed_clean_register(batch).checkpoint(eager=True)
     batch_uploads = keyed.select("upload_id").distinct()
     held = (
         _read_or_empty(spark, tables.clean, CLEAN_DDL)
@@ -92,12 +92,12 @@ def _ingest(batch: DataFrame, tables: StreamTables) -> DataFrame:
     )
     fresh = keyed.join(held, ["upload_id", "record_key"], "left_anti").checkpoint(eager=True)
     if fresh.take(1):
-        fresh.write.mode("append").partitionBy("unit_id").parquet(tables.clean)
-    return fresh
+        fresh.hint("rebalance", F.col("unit_id")).write.mode("append").partitionBy("unit_id").parquet(tables.clean)
+    return keyed
 
 
 def _refresh_counts(fresh: DataFrame, tables: StreamTables) -> None:
-    """Recompute per-(upload, unit, day) counts for the units in ``fresh``."""
+    """Recompute per-(upload, unit, day) counts for the units in ``fresh`` from the clean table."""
     spark = fresh.sparkSession
     touched = fresh.select("unit_id").distinct()
     clean = _read_or_empty(spark, tables.clean, CLEAN_DDL).join(touched, "unit_id", "left_semi")
@@ -112,12 +112,17 @@ def _refresh_counts(fresh: DataFrame, tables: StreamTables) -> None:
 
 
 def process_batch(batch: DataFrame, tables: StreamTables) -> None:
-    """Handle one micro-batch: ingest, then refresh counts and current registers."""
-    fresh = _ingest(batch, tables)
-    if not fresh.take(1):
+    """Handle one micro-batch: ingest, then refresh counts and current registers.
+
+    The later steps take all records of the batch, also those the clean table
+    holds already. So when a stop between the steps makes the batch run again,
+    the counts and current registers still follow.
+    """
+    records = _ingest(batch, tables)
+    if not records.take(1):
         return
-    _refresh_counts(fresh, tables)
-    merge_current_register(fresh.sparkSession, fresh, tables.current)
+    _refresh_counts(records, tables)
+    merge_current_register(records.sparkSession, records, tables.current)
 
 
 def start_register_stream(
