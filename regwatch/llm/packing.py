@@ -63,7 +63,7 @@ class WordTokenizer:
             self.ends_sentence[number] = token.removesuffix(WORD_END)[-1:] in (".", "!", "?")
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words.
@@ -75,7 +75,7 @@ class WordTokenizer:
         words = words.difference(marked).union(word[:-1] for word in marked if word[:-1] not in self.known)
         plain = [word for word in words if word.isalpha()]
         other = [word for word in words if not word.isalpha()] + [mark for mark in MARKS if mark not in self.known]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         if len(ends) == len(plain):
             packed = ids.tobytes()
@@ -100,7 +100,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this Python process."""
+    """The tokenizer of this Python process, on one thread: Spark runs a task on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
