@@ -65,9 +65,8 @@ def parse_day_first(c) -> Column:
     69-99 mean 19xx and 00-68 mean 20xx.
 
     The layout is recognised by the text's digit shape rather than by regular
-    expressions: one character mapping and a set lookup per value, several
-    times cheaper than matching and extracting with patterns, and exactly as
-    strict, so impossible dates such as 31/02/2026 still become null.
+    expressions: one character mapping and a set lookup per value. It is as
+    strict as patterns, so impossible dates such as 31/02/2026 become null.
     """
     t = _first_token(c)
     shape = _shape(t)

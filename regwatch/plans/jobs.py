@@ -2,8 +2,8 @@
 
 A tables folder holds the Parquet tables ``units``, ``uploads``,
 ``register_rows``, ``sheet_rows`` and ``trend_rows``. Each job reads what it
-needs, builds the report as one lazy plan and returns the DataFrame; nothing is
-collected. Parameters use the dashboard's defaults and can be changed by calling
+needs and returns the report as a DataFrame. Some start a small job or write a
+checkpoint first; records are never collected. Parameters use the dashboard's defaults and can be changed by calling
 the operators directly.
 """
 
