@@ -4,6 +4,9 @@ A block of vectors is held as one sorted list per dimension. For a query, all
 lists are read from their best end in step. Each vector met is scored in full. The
 sum of the products at the current depth bounds the score of every vector not yet
 met, so reading stops once that bound is below the k-th best score.
+
+Queries read in groups: what one of them meets is scored for all that still read,
+in one matrix product a step. A query that has stopped costs nothing further.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 BLOCK = 4096
 FIRST_DEPTH = 8
+GROUP = 512  # queries that read together
 
 
 def scaled(vector: Column, scale: int = 256) -> Column:
@@ -26,29 +30,45 @@ def scaled(vector: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(numbers, lambda x: F.floor(x * scale)))
 
 
-def best_of_block(ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The k highest (score, id) of a block for one query, ties to the smaller id; ``order`` sorts each dimension upwards."""
-    used = np.flatnonzero(query)
-    lists = np.where(query[used] > 0, order[::-1, used], order[:, used])  # best products first
-    met = ids == query_id
-    best: list[tuple[int, int]] = []
-    start, depth = 0, FIRST_DEPTH
-    while start < len(ids):
-        end = min(len(ids), depth)
-        fresh = np.zeros(len(ids), bool)
-        fresh[lists[start:end]] = True
-        rows = np.flatnonzero(fresh & ~met) if len(used) else np.flatnonzero(~met)
-        met[rows] = True
-        scores = vectors[rows] @ query
-        if len(best) == k:
-            worth = scores >= best[-1][0]
-            rows, scores = rows[worth], scores[worth]
-        top = np.lexsort((ids[rows], -scores))[:k]
-        best = sorted([*best, *zip(scores[top].tolist(), ids[rows[top]].tolist(), strict=True)], key=lambda x: (-x[0], x[1]))[:k]
-        bound = vectors[lists[end - 1], used] @ query[used]
-        if len(used) == 0 or len(best) == k and best[-1][0] > bound:
+def best_of_block(
+    ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k highest scores of a block for each query of a group: place of the query, id and score.
+
+    Ties go to the smaller id, and a query's own id is left out. ``order`` sorts
+    each dimension of ``vectors`` upwards.
+    """
+    dimensions = np.arange(vectors.shape[1])
+    reading = np.arange(len(queries))
+    met = np.zeros(len(ids), bool)
+    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    kth = np.full(len(queries), -np.inf)
+    depth = min(FIRST_DEPTH, len(ids))
+    while len(reading):
+        asked = queries[reading]
+        now = np.full(len(ids), depth == len(ids))
+        now[order[:depth, (asked < 0).any(axis=0)]] = True
+        now[order[-depth:, (asked > 0).any(axis=0)]] = True
+        rows = np.flatnonzero(now & ~met)
+        met |= now
+        scores = asked @ vectors[rows].T
+        scores[query_ids[reading][:, None] == ids[rows]] = -np.inf
+        least = kth[reading]
+        if len(rows) > k:
+            least = np.maximum(least, np.partition(scores, len(rows) - k, axis=1)[:, len(rows) - k])
+        found, at = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        places, near, worth = (np.concatenate(both) for both in zip(best, (reading[found], ids[rows[at]], scores[found, at]), strict=True))
+        ranked = np.lexsort((near, -worth, places))
+        places = places[ranked]
+        rank = np.arange(len(places)) - np.searchsorted(places, places)
+        best = (places[rank < k], near[ranked][rank < k], worth[ranked][rank < k])
+        kth[places[rank == k - 1]] = worth[ranked][rank == k - 1]
+        if depth == len(ids):
             break
-        start, depth = end, 2 * depth
+        lowest, highest = vectors[order[depth - 1], dimensions], vectors[order[-depth], dimensions]
+        bound = np.minimum(asked, 0) @ lowest + np.maximum(asked, 0) @ highest
+        reading = reading[kth[reading] <= bound]
+        depth = min(2 * depth, len(ids))
     return best
 
 
@@ -85,15 +105,17 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5, key: str = "ve
     right = rows.withColumn("across", dealt(across)).select("id", "v", "across", every(down).alias("down"))
 
     def search(some: pa.Table, block_rows: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
+        found = [(np.zeros(0, np.int64),) * 3]
         if some.num_rows and block_rows.num_rows:
             longest = max(int(np.diff(t["v"].combine_chunks().offsets.to_numpy()).max()) for t in (some, block_rows))
             ids, matrix = block_rows["id"].to_numpy(), _matrix(block_rows["v"], longest)
+            asking, asked = some["id"].to_numpy(), _matrix(some["v"], longest)
             order = np.argsort(matrix, axis=0, kind="stable")
-            for query_id, query in zip(some["id"].to_pylist(), _matrix(some["v"], longest), strict=True):
-                found += [(query_id, i, int(score)) for score, i in best_of_block(ids, matrix, order, query_id, query, k)]
-        columns = zip(*found, strict=True) if found else ((), (), ())
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+            for start in range(0, len(asking), GROUP):
+                group = asking[start : start + GROUP]
+                places, near, scores = best_of_block(ids, matrix, order, group, asked[start : start + GROUP], k)
+                found.append((group[places], near, scores.astype(np.int64)))
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
     met = left.groupBy("across", "down").cogroup(right.groupBy("across", "down")).applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
