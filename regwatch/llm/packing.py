@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from regwatch.llm.batches import text_slices
 
@@ -36,8 +37,12 @@ INNER_CUT = 192  # the same for a cut inside a sentence
 INNER_STEP = 256  # distance of the places offered for such cuts
 BLOCK = 1_000_000  # tokens packed at once
 CACHED_WORDS = 1_200_000
-MARKS = (",", ".", "!", "?", ";", ":")
+MARKS = ",.!?;:#*$%&|<>()-"  # may follow a word without a blank; no letter or digit depends on them
 WORD_END = "</w>"  # of the tokens that end a word
+# Byte-level vocabularies write each byte as a visible character: itself, or the next one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE) if byte > 127}
+LAST_LATIN = "\u017f"  # up to here letters are composed already and have a lower case of their own
 PIECES = StructType([
     StructField(name, LongType())
     for name in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -55,6 +60,8 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merger = Tokenizer(self.tokenizer.model)  # the merges alone, for words that need no other step
+        self.merger.pre_tokenizer = WhitespaceSplit()
         self.known: dict[str, bytes] = {"": b""}
         size = self.tokenizer.get_vocab_size() + 1
         self.ends_word, self.ends_sentence = np.zeros(size, bool), np.zeros(size, bool)
@@ -68,34 +75,45 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         """Encode new words.
 
-        Letters and the mark after them are encoded apart. Words of letters only are
-        encoded as one text, whose tokens show where each word ends.
+        Latin letters and the marks after them are encoded apart. Letters are put in
+        lower case and merged as one text, whose tokens show where each word ends;
+        the tokenizer's search for word borders is left out for them. All other
+        words pass through the whole tokenizer.
         """
-        marked = [word for word in words if word[-1:] in MARKS and word[:-1].isalpha()]
-        words = words.difference(marked).union(word[:-1] for word in marked if word[:-1] not in self.known)
-        plain = [word for word in words if word.isalpha()]
-        other = [word for word in words if not word.isalpha()] + [mark for mark in MARKS if mark not in self.known]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-        if len(ends) == len(plain):
-            packed = ids.tobytes()
-            self.known.update(zip(plain, (packed[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=False)), strict=True))
-        else:
-            other += plain
-        self.known.update(zip(other, self._encode(other), strict=True))
-        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            new = {word for word, ids in zip(words, found, strict=True) if ids is None}
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = set(words) - {""}
+        letters: set[str] = set()
+        other: set[str] = set()
+        marked: list[tuple[str, str, str]] = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if not (stem.isalpha() and max(stem) <= LAST_LATIN and stem.lower().isalpha()):
+                other.add(word)
+                continue
+            letters.add(stem)
+            if len(stem) < len(word):
+                marks = word[len(stem) :]
+                marked.append((word, stem, marks))
+                other.add(marks)
+        plain = list(letters.difference(self.known))
+        visible = " ".join(plain).lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = np.array(self.merger.encode_batch_fast([visible], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+        packed = ids.tobytes()
+        self.known.update(zip(plain, (packed[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=False)), strict=True))
+        rest = list(other.difference(self.known))
+        self.known.update(zip(rest, self._encode(rest), strict=True))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, stem, marks in marked)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        listed = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*listed)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known = {"": b""}
+            new = words - {""}
+        if new:
             self._learn(new)
-            found = map(self.known.__getitem__, words)
-        return np.frombuffer(b"".join(found), "<u4")
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in listed]
 
 
 @lru_cache(maxsize=1)
@@ -165,11 +183,13 @@ def pack_documents(
     schema = StructType([StructField(key, docs.schema[key].dataType), *PIECES])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(word_tokenizer(definition), length, TaskContext.get().partitionId())
+        tokenizer = word_tokenizer(definition)
+        packer = _Packer(tokenizer.ends_sentence, length, TaskContext.get().partitionId())
         for batch in batches:
             for part in text_slices(batch, "_text") if batch.num_rows else ():
-                for name, content in zip(part.column(0), part.column(1).to_pylist(), strict=True):
-                    packer.add(name, content or "")
+                texts = [content or "" for content in part.column(1).to_pylist()]
+                for name, ids in zip(part.column(0), tokenizer.encode(texts), strict=True):
+                    packer.add(name, ids)
                     if packer.waiting >= BLOCK:
                         yield from packer.pack(last=False, names=schema.names)
         yield from packer.pack(last=True, names=schema.names)
@@ -180,14 +200,14 @@ def pack_documents(
 class _Packer:
     """The documents of one partition that wait to be packed."""
 
-    def __init__(self, tokenizer: WordTokenizer, length: int, partition: int) -> None:
-        self.tokenizer, self.length = tokenizer, length
+    def __init__(self, ends_sentence: np.ndarray, length: int, partition: int) -> None:
+        self.ends_sentence, self.length = ends_sentence, length
         self.sequence = partition << 33
         self.waiting = 0
         self.parts: list[tuple[pa.Scalar, int, int, np.ndarray]] = []  # key, start, tokens of the document, ids
 
-    def add(self, key: pa.Scalar, text: str) -> None:
-        ids = np.append(self.tokenizer.encode(text), np.uint32(END_OF_DOCUMENT))
+    def add(self, key: pa.Scalar, ids: np.ndarray) -> None:
+        ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
         self.parts.append((key, 0, len(ids), ids))
         self.waiting += len(ids)
 
@@ -197,7 +217,7 @@ class _Packer:
             return
         sizes = [len(ids) for *_, ids in self.parts]
         ids = np.concatenate([ids for *_, ids in self.parts])
-        places, fees = cut_places(ids, np.cumsum(sizes), self.tokenizer.ends_sentence)
+        places, fees = cut_places(ids, np.cumsum(sizes), self.ends_sentence)
         cuts = places[choose_cuts(places, fees, self.length)]
         if not last:
             cuts = cuts[:-1]
