@@ -9,34 +9,32 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regwatch.functions import days_until, status_from_days, validity_text
 from regwatch.schema import CLEAN_REGISTER_COLUMNS
 
 
-# Uploads whose records disagree on unit or day are selected by a list of ids
-# when there are at most this many, and by a semi-join when there are more.
-MIXED_LIST_LIMIT = 10_000
+def latest_mode(column: str) -> Column:
+    """The most frequent day, ties to the latest."""
+    return F.date_from_unix_date(-F.mode(-F.unix_date(column), deterministic=True))
 
 
 def snapshots(df: DataFrame) -> DataFrame:
     """One row per snapshot: ``upload_id`` with its ``unit_id`` and ``as_of``.
 
     A snapshot is one upload. Its unit and day are the values most of its
-    records carry (ties to the lowest), so a stray record filed under the wrong
-    upload cannot split the snapshot in two.
+    records carry, each found by itself (ties to the lowest unit and the latest
+    day), so a stray record filed under the wrong upload cannot split the snapshot
+    in two.
 
     Almost every upload carries one unit and one day, and then the minimum is
     the answer. Minimum and maximum per upload are duplicate-insensitive
     partial aggregates, so this pass reads three columns and needs no
     record-level distinct. Only uploads whose bounds differ need the record
-    count per value. They are found first by a small job over the same three
-    columns. With none, that part of the plan is left out, so the records are
-    not scanned a second time. Up to ``MIXED_LIST_LIMIT`` of them are selected
-    by id, a filter the scan can use to skip data. More than that are selected
-    by a semi-join.
+    count per value. A small job over the same three columns first looks for
+    one; without any, the records are not scanned a second time.
     """
     bounds = df.groupBy("upload_id").agg(
         F.min("unit_id").alias("_unit_lo"),
@@ -48,18 +46,13 @@ def snapshots(df: DataFrame) -> DataFrame:
     settled = bounds.where(uniform).select(
         "upload_id", F.col("_unit_lo").alias("unit_id"), F.col("_day_lo").alias("as_of")
     )
-    mixed_ids = bounds.where(~uniform).select("upload_id")
-    listed = [r["upload_id"] for r in mixed_ids.limit(MIXED_LIST_LIMIT + 1).collect()]
-    if not listed:
+    mixed_ids = bounds.where(~uniform).select(F.col("upload_id").alias("_mixed_upload"))
+    if mixed_ids.isEmpty():
         return settled
-    if len(listed) <= MIXED_LIST_LIMIT and None not in listed:
-        mixed_records = df.where(F.col("upload_id").isin(listed))
-    else:
-        ids = mixed_ids.select(F.col("upload_id").alias("_mixed_upload"))
-        mixed_records = df.join(ids, F.col("upload_id").eqNullSafe(F.col("_mixed_upload")), "left_semi")
+    mixed_records = df.join(mixed_ids, F.col("upload_id").eqNullSafe(F.col("_mixed_upload")), "left_semi")
     mixed = mixed_records.groupBy("upload_id").agg(
         F.mode("unit_id", deterministic=True).alias("unit_id"),
-        F.mode("as_of", deterministic=True).alias("as_of"),
+        latest_mode("as_of").alias("as_of"),
     )
     return settled.unionByName(mixed)
 
@@ -91,16 +84,20 @@ def latest_snapshots(df: DataFrame) -> DataFrame:
     )
 
 
-def current_register(clean: DataFrame) -> DataFrame:
-    """Records of each unit's latest snapshot, with all clean-register columns.
+def filed_under_snapshot(records: DataFrame, latest: DataFrame) -> DataFrame:
+    """Records of the snapshots in ``latest``, all carrying their snapshot's unit and day.
 
-    The lookup of latest snapshots has one row per unit; AQE broadcasts it when
-    its measured size is small and falls back to a shuffle join otherwise.
+    ``latest`` has one row per unit; AQE broadcasts it when its measured size is
+    small and falls back to a shuffle join otherwise.
     """
-    latest = latest_snapshots(clean)
-    return clean.join(latest.select("upload_id"), "upload_id", "left_semi").select(
-        *CLEAN_REGISTER_COLUMNS
-    )
+    filed = latest.select("upload_id", F.col("unit_id").alias("_unit"), F.col("as_of").alias("_day"))
+    found = records.join(filed, "upload_id")
+    return found.withColumns({"unit_id": F.col("_unit"), "as_of": F.col("_day")}).drop("_unit", "_day")
+
+
+def current_register(clean: DataFrame) -> DataFrame:
+    """Records of each unit's latest snapshot, with all clean-register columns and the snapshot's unit and day."""
+    return filed_under_snapshot(clean, latest_snapshots(clean)).select(*CLEAN_REGISTER_COLUMNS)
 
 
 def refresh_status(register: DataFrame, as_of) -> DataFrame:

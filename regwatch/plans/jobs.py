@@ -27,6 +27,7 @@ from regwatch.operators import (
     workbook,
 )
 from regwatch.plans import dashboard, publish, refresh
+from regwatch.schema import CLEAN_REGISTER_COLUMNS
 from regwatch.session import work_path
 from regwatch.sources import sinks, tables
 from regwatch.streaming import register_stream
@@ -54,8 +55,9 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of each unit's latest snapshot. Other uploads' rows are left out before the record distinct."""
     raw = _raw(spark, tables_dir)
-    latest = current.latest_snapshots(cleaning.clean_register(raw)).select("upload_id")
-    return cleaning.clean_register(raw.join(latest, "upload_id", "left_semi"))
+    latest = current.latest_snapshots(cleaning.clean_register(raw))
+    records = cleaning.clean_register(raw.join(latest.select("upload_id"), "upload_id", "left_semi"))
+    return current.filed_under_snapshot(records, latest).select(*CLEAN_REGISTER_COLUMNS)
 
 
 # Cleaning and checks ---------------------------------------------------------

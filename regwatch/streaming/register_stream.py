@@ -165,7 +165,7 @@ def streamed_snapshot_status(spark: SparkSession, tables: StreamTables) -> DataF
     """Per upload: total, valid, expired and due within 90 days, with its unit and day.
 
     The unit and day are those most of the upload's records carry, ties to
-    the lowest, read from the small counts table.
+    the lowest unit and the latest day, read from the small counts table.
     """
     counts = _read_or_empty(spark, tables.counts, COUNTS_DDL)
     per_unit = counts.groupBy("upload_id", "unit_id").agg(F.sum("records").alias("_n"))
@@ -174,7 +174,7 @@ def streamed_snapshot_status(spark: SparkSession, tables: StreamTables) -> DataF
         F.max_by("unit_id", F.struct("_n", -F.col("unit_id"))).alias("unit_id")
     )
     day = per_day.groupBy("upload_id").agg(
-        F.max_by("as_of", F.struct("_n", -F.unix_date("as_of"))).alias("as_of")
+        F.max_by("as_of", F.struct("_n", "as_of")).alias("as_of")
     )
     totals = counts.groupBy("upload_id").agg(
         *[F.sum(c).cast("long").alias(n) for c, n in (("records", "total"), ("valid", "valid"), ("expired", "expired"), ("due_90", "due_90"))]
