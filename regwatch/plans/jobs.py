@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as _dt
 
 from regwatch.operators import (
+    agreement,
     approx,
     cleaning,
     current,
@@ -21,6 +22,7 @@ from regwatch.operators import (
     expiry,
     filters,
     history,
+    lifecycle,
     summaries,
     trend,
     units,
@@ -39,6 +41,9 @@ CRIT_DAYS = 30
 # (days) beyond which a unit's latest snapshot is stale.
 REFERENCE_DAY = _dt.date(2027, 1, 1)
 STALE_AFTER_DAYS = 90
+# Span of the quarterly compliance report.
+FIRST_QUARTER_END = _dt.date(2019, 3, 31)
+LAST_QUARTER_END = _dt.date(2026, 12, 31)
 # Default sidebar filter and search pattern.
 FILTER_DIVISION = "DIVISI PRODUKSI"
 SEARCH_PATTERN = "kalibrasi|pemusnahan"
@@ -206,6 +211,13 @@ def register_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_columns(sinks.read_exported_register(spark, target))
 
 
+def table_view_download(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searched table view of every current register, written as CSV per unit and read back."""
+    target = work_path(spark, "table_view_download")
+    sinks.export_view(_current(spark, tables_dir), target, pattern=SEARCH_PATTERN, partition_by=("unit_id",))
+    return sinks.read_exported_view(spark, target)
+
+
 def status_refresh(spark: SparkSession, tables_dir: str, as_of=REFERENCE_DAY) -> DataFrame:
     """The current register with days left and status recomputed for ``as_of``."""
     return current.refresh_status(_current(spark, tables_dir), as_of)
@@ -341,6 +353,29 @@ def division_compliance_history(spark: SparkSession, tables_dir: str) -> DataFra
     return history.division_compliance_history(_clean(spark, tables_dir))
 
 
+def register_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document version with the run of snapshots that held it.
+
+    The history is written as a table to a new folder under the shared checkpoint
+    folder; ``lifecycle.restore_register`` rebuilds any day's registers from it.
+    """
+    target = work_path(spark, "register_version_history")
+    lifecycle.version_history(_clean(spark, tables_dir)).write.parquet(target)
+    return spark.read.parquet(target).select(*lifecycle.VERSION_COLUMNS)
+
+
+def renewal_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late renewals land per unit and division: count, late ones, median and most days."""
+    return lifecycle.renewal_lead_time(_clean(spark, tables_dir))
+
+
+def quarterly_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's compliance at every quarter's end, by the registers in force that day."""
+    return lifecycle.quarterly_compliance(
+        _clean(spark, tables_dir), tables.read_units(spark, tables_dir), FIRST_QUARTER_END, LAST_QUARTER_END
+    )
+
+
 # Trends ------------------------------------------------------------------------
 
 
@@ -427,6 +462,19 @@ def workbook_form_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def form_register_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that only one of a form and a CSV snapshot of the same unit and day lists."""
+    uploads = tables.read_uploads(spark, tables_dir)
+    paired = tables.read_table(spark, tables_dir, "paired_uploads")
+    grid = tables.read_sheet_rows(spark, tables_dir)
+    return agreement.form_register_agreement(
+        _raw(spark, tables_dir),
+        uploads.where("kind = 'csv'"),
+        grid.unionByName(tables.read_table(spark, tables_dir, "paired_sheet_rows")),
+        uploads.where("kind = 'xlsx'").unionByName(paired),
+    )
+
+
 # Publishing, streams and whole runs ---------------------------------------------
 
 

@@ -97,10 +97,12 @@ def export_view(
     category: str | None = None,
     statuses: Iterable[str] | None = DEFAULT_STATUSES,
     mode: str = "errorifexists",
+    partition_by: tuple[str, ...] = (),
 ) -> None:
     """Write the filtered, searched table view: stored columns without validity text.
 
-    Days left is headed ``Sisa Hari`` as in the table view.
+    Days left is headed ``Sisa Hari`` as in the table view. With ``partition_by``
+    (for example ``unit_id``) each key gets a folder of its own.
     """
     view = search_register(filter_register(df, division, category, statuses), pattern or "")
     cols = [
@@ -108,4 +110,22 @@ def export_view(
         for c, h in EXPORT_HEADERS
         if c != "validity_text"
     ]
-    _write_csv(view.select(*cols), path, mode)
+    _write_csv(view.select(*cols, *partition_by), path, mode, partition_by)
+
+
+def read_exported_view(spark: SparkSession, path: str) -> DataFrame:
+    """The table view exported per unit: ``unit_id`` and the ten displayed columns; empty texts are null."""
+    names = [c for c, _ in EXPORT_HEADERS if c != "validity_text"]
+    numbers = ("row_no", "days_left")
+    schema = ", ".join(f"{c} {'bigint' if c in numbers else 'string'}" for c in names) + ", unit_id bigint"
+    rows = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    return rows.select("unit_id", *[F.col(c) if c in numbers else F.nullif(F.col(c), F.lit("")).alias(c) for c in names])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("units", "uploads", "register_rows", "sheet_rows", "trend_rows")
+TABLE_NAMES = ("units", "uploads", "register_rows", "sheet_rows", "trend_rows", "paired_uploads", "paired_sheet_rows")
 
 
 def table_path(tables_dir: str, name: str) -> str:
