@@ -196,6 +196,8 @@ def register_quality_report(raw: DataFrame, uploads: DataFrame, prefix: str = CO
     of its ``as_of``. All per-upload figures come from partial aggregates, so the
     shuffles carry one small row per upload and load day.
     """
+    # the joins below need an upload; asking for it here keeps both branches of the checks alike, so they share one scan
+    raw = raw.where(F.col("upload_id").isNotNull())
     day = F.floor(F.unix_seconds(F.col("loaded_at")) / F.lit(86400)).cast("long")
     per_day = raw.groupBy("upload_id", day.alias("_day")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("loaded_at").alias("_first_loaded")
@@ -258,7 +260,10 @@ def duplicate_codes(clean: DataFrame) -> DataFrame:
     """
     from regwatch.operators.current import snapshots
 
-    grouped = clean.where(F.col("doc_code").isNotNull()).groupBy("upload_id", "doc_code").agg(
+    coded = clean.where(F.col("doc_code").isNotNull())
+    code = ["upload_id", "doc_code"]
+    repeats = coded.groupBy(*code).agg(F.count("*").alias("_n")).where("_n > 1").select(*code)
+    grouped = coded.join(repeats, code, "left_semi").groupBy(*code).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("doc_name").alias("names"),
         F.collect_list(F.coalesce(F.col("row_no"), F.lit(None).cast("long"))).alias("_row_nos"),
@@ -268,7 +273,7 @@ def duplicate_codes(clean: DataFrame) -> DataFrame:
         F.array_sort(F.col("_row_nos")),
         F.array_repeat(F.lit(None).cast("long"), F.col("_null_rows").cast("int")),
     )
-    repeated = grouped.where(F.col("records") >= 2).join(snapshots(clean), "upload_id")
+    repeated = grouped.join(snapshots(clean), "upload_id")
     return repeated.select(
         "upload_id",
         "doc_code",
