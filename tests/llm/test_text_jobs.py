@@ -25,7 +25,7 @@ from regwatch.llm.shard_tree import Leaf, assign_shards, place, shard_tree
 from regwatch.llm.top_vectors import top_products
 from regwatch.llm.url_filter import Rule, judge_urls, train_url_model
 
-PARTS = ["a", "th", "ing", " ", "  ", "\n", "\t", "12", "é", "日本", "😀", "'s", "#", "!!", "aaaa", "\x85", "<|endoftext|>", "the ", "don't "]
+PARTS = ["a", "İ.", "Été,**", "th", "ing", " ", "  ", "\n", "\t", "12", "é", "日本", "😀", "'s", "#", "!!", "aaaa", "\x85", "<|endoftext|>", "the ", "don't "]
 
 
 def odd_texts(count: int = 300) -> list[str | None]:
