@@ -113,6 +113,21 @@ def test_common_lines_of_a_host(spark):
     assert found == {i: i >= 100 for i, *_ in rows}
 
 
+def test_common_lines_beside_copies_and_on_a_large_host(spark):
+    rng = random.Random(10)
+    own = lambda n: " ".join(str(rng.random()).replace("0.", "w") for _ in range(n))
+    menu, notice, copied = "\n".join(own(5) for _ in range(12)), own(60), own(100)
+    rows = [(i, "a", f"{menu}\n{own(20)}") for i in range(60)]  # short lines, in 60 of 561 different texts
+    rows += [(100 + i, "a", own(60)) for i in range(500)]
+    rows += [(1000 + i, "a", copied) for i in range(1000)]
+    rows += [(3000 + i, "b", f"{notice}\n{own(20)}") for i in range(30)]  # a long line, in 30 of 1,030
+    rows += [(4000 + i, "b", f"{own(60)}\nread more") for i in range(30)]  # a short line as rare stays
+    rows += [(5000 + i, "b", own(60)) for i in range(970)]
+    found = {row.doc_id: row for row in judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert {i for i, row in found.items() if not row.kept} == {*range(60), *range(3000, 3030)}
+    assert all(found[4000 + i].n_common_words == 0 for i in range(30))
+
+
 def test_url_verdicts(spark):
     rules = [Rule("org", "/", "allow"), Rule("bad.org", "/x/", "block"), Rule("com", "/de/", "block")]
     urls = [
