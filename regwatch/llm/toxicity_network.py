@@ -107,13 +107,13 @@ def cut_windows(places: np.ndarray) -> np.ndarray:
 
 
 def _strongest(scores: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
-    """For each text the highest score, the mean of its two highest, and 1."""
+    """For each text its highest score, its second highest (the highest again if it has one window only), and 1."""
     order = np.lexsort((-scores, texts))
     first = np.searchsorted(texts[order], np.arange(count))
     second = np.minimum(first + 1, len(order) - 1)
     top = scores[order[first]]
-    other = np.where(texts[order[second]] == np.arange(count), scores[order[second]], top.min(initial=0) if count else 0)
-    return np.stack([top, np.minimum(other, top), np.ones(count)], axis=1).astype(np.float64)
+    other = np.where(texts[order[second]] == np.arange(count), scores[order[second]], top)
+    return np.stack([top, other, np.ones(count)], axis=1).astype(np.float64)
 
 
 def _input_gates(w: Weights, own: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import pytest
 from regwatch.llm.compression_quality import score_quality, train_compression_model
 from regwatch.llm.language_kernel import identify_languages, train_language_kernel
 from regwatch.llm.sampling import labelled_texts
-from regwatch.llm.toxicity_network import WINDOW, cut_windows, score_toxicity, train_toxicity_network
+from regwatch.llm.toxicity_network import WINDOW, ToxicityScorer, cut_windows, score_toxicity, train_toxicity_network
 
 SYLLABLES = {"aa": ["bo", "lum", "tra", "ke"], "bb": ["ši", "rün", "zö", "fet"]}
 ODD = [(1, None), (2, ""), (3, "123 !!"), (4, "bolum " * 30_000), (5, "x"), (5, "x")]
@@ -69,6 +69,11 @@ def test_toxicity_of_a_single_window(spark, odd_docs):
     found = score_toxicity(docs, model, carry=["doc_id"]).collect()
     assert sum(row.predicted == (row.doc_id % 2 == 0) for row in found) >= 76
 
+    scorer = ToxicityScorer(model)
+    short = [" ".join(text(i % 2 == 0).split()[40:70]) for i in range(10)]  # one window each
+    among = scorer.logits([*short, *(text(False) for _ in range(50)), "", "bo"])
+    assert among[:10] == pytest.approx([scorer.logits([one])[0] for one in short], abs=1e-3)
+
     rows = {row.doc_id: row for row in score_toxicity(odd_docs, model).collect()}
     assert rows[1].score == rows[2].score and all(0 <= row.score <= 1 for row in rows.values())
     assert score_toxicity(odd_docs.limit(0), model).count() == 0
