@@ -6,14 +6,15 @@ hashes of some band share a bucket. Chains of shared buckets form families. With
 a family every pair is compared on the full sets, in blocks of bounded size.
 
 Documents with the same n-grams are one class throughout: they are joined once and
-counted by their number. No pair of documents is ever written out.
+counted by their number. A class has a number of its own, as a key may have several
+texts. No pair of documents is ever written out.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +180,7 @@ def join_near_duplicates(
     recall: float = 0.995,
     key: str = "doc_id",
     text: str = "text",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Link documents whose sets of word ``n``-grams have a Jaccard similarity of ``threshold`` or more.
 
@@ -186,31 +188,30 @@ def join_near_duplicates(
     documents it is connected to by links, its own if there is none) and ``n_links``
     (the documents it is itself linked to, copies included). A text without words is
     linked to nothing. ``key`` must be a whole number that isn't null; rows that repeat one
-    count as copies or as further texts under that key.
+    count as copies or as further texts under that key. ``carry`` names other columns to keep.
 
     A link at the threshold is found with probability ``recall`` at least, a closer
     one with more. The cost of a family grows with the square of its number of
     different texts, divided into tasks of equal size.
     """
     bands, rows = band_plan(threshold, recall)
-    signed = map_texts(docs.select(F.col(key).cast("long").alias("_doc"), F.col(text).alias("text")), signatures(n, bands, rows), SIGNATURE, carry=["_doc"])
-    signed = signed.checkpoint()
-    classes = signed.where("_size > 0").groupBy("_set").agg(F.min("_doc").alias("_rep"), F.count("*").alias("_copies"))
-    classes = classes.checkpoint()
+    keyed = docs.select(F.col(key).cast("long").alias("_doc"), F.xxhash64(text).alias("_text"), F.col(text).alias("text"), *carry)
+    signed = map_texts(keyed, signatures(n, bands, rows), SIGNATURE, carry=["_doc", "_text", *carry]).checkpoint()
+    classes = signed.where("_size > 0").groupBy("_set").agg(F.min("_doc").alias("_doc"), F.count("*").alias("_copies"))
+    classes = classes.withColumn("_rep", F.monotonically_increasing_id()).checkpoint()
 
     # who shares a bucket with whom: everyone with the smallest member
-    leading = signed.join(classes, (signed["_doc"] == classes["_rep"]) & (signed["_set"] == classes["_set"])).select("_rep", "_size", "_copies", "_bands")
-    leading = leading.dropDuplicates(["_rep"])
+    leading = signed.join(classes, ["_doc", "_set"]).select("_rep", "_doc", "_text", "_copies", "_bands").dropDuplicates(["_rep"])
     placed = leading.select("_rep", F.explode("_bands").alias("_bucket"))
     hubs = placed.groupBy("_bucket").agg(F.min("_rep").alias("_hub"), F.max("_rep").alias("_last")).where("_hub < _last")
     met = placed.join(hubs, "_bucket").where("_rep <> _hub").select(F.col("_rep").alias("a"), F.col("_hub").alias("b"))
     families = components(met)
 
     # every family is cut into blocks, and each pair of blocks is a cell
-    members = families.select(F.col("node").alias("_rep"), F.col("root").alias("_family")).join(leading.select("_rep", "_copies"), "_rep")
+    members = families.select(F.col("node").alias("_rep"), F.col("root").alias("_family")).join(leading.drop("_bands"), "_rep")
     sizes = members.groupBy("_family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
     members = members.join(sizes, "_family").withColumn("_block", F.pmod(F.xxhash64("_rep"), F.col("_blocks")).cast("int"))
-    texts = docs.select(F.col(key).cast("long").alias("_rep"), F.col(text).alias("text")).join(members, "_rep")
+    texts = keyed.join(members, ["_doc", "_text"])
 
     def make() -> Callable[[list[str | None]], tuple]:
         known: dict[str, int] = {}
@@ -229,13 +230,14 @@ def join_near_duplicates(
         return pa.table({"a": ids, "b": roots, "links": pa.array(links, pa.int64())})
 
     compared = cells.groupBy("_family", "_row", "_column").applyInArrow(compare, "a long, b long, links long").checkpoint()
-    linked = components(compared)
+    linked = components(compared).withColumnRenamed("node", "_rep")
+    least = linked.join(classes, "_rep").groupBy("root").agg(F.min("_doc").alias("class_id"))
     counts = compared.groupBy(F.col("a").alias("_rep")).agg(F.sum("links").alias("_links"))
     found = (
-        classes.join(linked.select(F.col("node").alias("_rep"), "root"), "_rep", "left")
+        classes.join(linked.join(least, "root").select("_rep", "class_id"), "_rep", "left")
         .join(counts, "_rep", "left")
-        .select("_set", F.coalesce("root", "_rep").alias("class_id"), (F.coalesce("_links", F.lit(0)) + F.col("_copies") - 1).alias("n_links"))
+        .select("_set", F.coalesce("class_id", "_doc").alias("class_id"), (F.coalesce("_links", F.lit(0)) + F.col("_copies") - 1).alias("n_links"))
     )
-    return signed.select("_doc", "_set", "_size").join(found, "_set", "left").select(
-        F.col("_doc").alias(key), F.coalesce("class_id", "_doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+    return signed.select("_doc", "_set", *carry).join(found, "_set", "left").select(
+        F.col("_doc").alias(key), *carry, F.coalesce("class_id", "_doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )

@@ -51,6 +51,15 @@ def test_repeated_and_missing_rows(spark):
     assert join_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_a_key_with_different_texts(spark):
+    words = [f"word{i}" for i in range(60)]
+    first, second = " ".join(words[:30]), " ".join(words[30:])
+    rows = [(1, first), (1, second), (2, first + " more"), (3, second + " more"), (4, second), (5, "something else")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(row) for row in join_near_duplicates(frame).collect())
+    assert found == [(1, 1, 1), (1, 1, 2), (2, 1, 1), (3, 1, 2), (4, 1, 2), (5, 5, 0)]
+
+
 def test_band_plan_reaches_its_recall():
     for threshold, recall in ((0.8, 0.995), (0.5, 0.9), (0.9, 0.999)):
         bands, rows = band_plan(threshold, recall)
