@@ -49,9 +49,16 @@ def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    spare = join_near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id; a missing id comes last.
+
+    Ids may be missing or repeated, so rows are told apart by id and text, and one of equal rows is kept.
+    """
+    rows = _as_struct(docs).withColumn("_row", F.xxhash64("_doc.doc_id", "text"))
+    linked = join_near_duplicates(rows.select("_row", "_doc.doc_id", "text"), key="_row", carry=["doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    chosen = linked.groupBy("class_id").agg(first.alias("_first")).select("_first._row")
+    kept = rows.join(chosen, "_row").dropDuplicates(["_row"])
+    return kept.select(_columns(kept, docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

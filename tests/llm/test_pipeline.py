@@ -18,6 +18,17 @@ def test_stages_keep_the_columns_and_shrink(spark, small_dir):
     assert packed.select("doc_id").distinct().count() == kept
 
 
+def test_one_row_of_each_group_of_near_duplicates(spark, small_dir):
+    # made-up texts
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in ("ant", "bee", "cat"))
+    rows = [(1, first)] * 3 + [(2, first + " more"), (2, second), (3, second), (None, third), (None, third), (None, first), (4, "alone")]
+    docs = spark.createDataFrame([(key, text, "s") for key, text in rows], "doc_id long, text string, source string")
+    found = corpus_pipeline.without_near_duplicates(spark, docs.repartition(4), small_dir)
+    assert found.columns == docs.columns
+    assert {(row.doc_id, row.text) for row in found.collect()} == {(1, first), (2, second), (None, third), (4, "alone")}
+    assert found.count() == 4
+
+
 def test_run_on_odd_tables(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
 
