@@ -13,6 +13,7 @@ from regwatch.llm.ngram_join import join_near_duplicates
 from regwatch.llm.packing import pack_documents
 from regwatch.llm.sampling import fold, labelled_texts
 from regwatch.llm.shard_tree import assign_shards, shard_tree
+from regwatch.llm.super_minhash import group_near_duplicates
 from regwatch.llm.top_vectors import top_products
 from regwatch.llm.toxicity_network import ToxicityModel, score_toxicity, train_toxicity_network
 from regwatch.llm.url_filter import Rule, judge_urls, train_url_model
@@ -104,3 +105,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth vector, among all others."""
     return top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their three-word shingles, and the one of each group to keep."""
+    return group_near_duplicates(read_table(spark, tables_dir, "documents"))
