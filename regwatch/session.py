@@ -60,3 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/regwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in the same run, on whatever file system holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
