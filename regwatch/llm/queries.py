@@ -11,6 +11,7 @@ from regwatch.llm.language_kernel import KernelModel, identify_languages, train_
 from regwatch.llm.line_rules import judge_documents
 from regwatch.llm.ngram_join import join_near_duplicates
 from regwatch.llm.packing import pack_documents
+from regwatch.llm.phrase_mining import mine_phrases
 from regwatch.llm.sampling import fold, labelled_texts
 from regwatch.llm.shard_tree import assign_shards, shard_tree
 from regwatch.llm.super_minhash import group_near_duplicates
@@ -110,3 +111,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their three-word shingles, and the one of each group to keep."""
     return group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))

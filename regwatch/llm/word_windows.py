@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import xxhash
 
@@ -35,9 +37,36 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def joint_codes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One code for the words whose codes stand in the same row of the columns, in this order."""
+    joint = columns[0]
+    for column in columns[1:]:
+        joint = mixed(joint + STEP) ^ column
+    return joint
+
+
 def window_codes(codes: np.ndarray, n: int) -> np.ndarray:
     """A code for every run of ``n`` words, given the words' codes."""
-    runs = codes[: max(0, len(codes) - n + 1)]
-    for i in range(1, n):
-        runs = mixed(runs + STEP) ^ codes[i : i + len(runs)]
-    return runs
+    runs = max(0, len(codes) - n + 1)
+    return joint_codes([codes[i : i + runs] for i in range(n)])
+
+
+# What a byte and its place in the word add to the word's code.
+_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
+_PLACES = mixed(np.arange(1000, 1000 + (1 << 12), dtype=np.uint64)) | np.uint64(1)
+
+
+def spans(data: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and codes of the words in a text's bytes; ``outside`` tells for every byte value whether it parts words."""
+    inside = ~outside[data]
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, ends, np.zeros(0, np.uint64)
+    lengths = ends - starts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    weights = _PLACES[place & len(_PLACES) - 1]
+    far = np.flatnonzero(place >= len(_PLACES))
+    weights[far] = mixed(weights[far] + (place[far] // len(_PLACES)).astype(np.uint64)) | np.uint64(1)
+    return starts, ends, mixed(np.add.reduceat(_BYTES[data[inside]] * weights, first) + lengths.astype(np.uint64))
