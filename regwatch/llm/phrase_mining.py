@@ -25,7 +25,7 @@ from regwatch.llm.batches import text_slices
 from regwatch.llm.word_windows import joint_codes, mixed, spans, window_codes
 from regwatch.session import remove_work, work_path
 
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 CELLS = 1 << 24
 NEVER = 255
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"

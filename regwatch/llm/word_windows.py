@@ -58,15 +58,16 @@ _PLACES = mixed(np.arange(1000, 1000 + (1 << 12), dtype=np.uint64)) | np.uint64(
 
 def spans(data: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and codes of the words in a text's bytes; ``outside`` tells for every byte value whether it parts words."""
-    inside = ~outside[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
+    edges = np.flatnonzero(np.diff(~outside[data], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return starts, ends, np.zeros(0, np.uint64)
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    weights = _PLACES[place & len(_PLACES) - 1]
-    far = np.flatnonzero(place >= len(_PLACES))
-    weights[far] = mixed(weights[far] + (place[far] // len(_PLACES)).astype(np.uint64)) | np.uint64(1)
-    return starts, ends, mixed(np.add.reduceat(_BYTES[data[inside]] * weights, first) + lengths.astype(np.uint64))
+    first, last = starts[0], ends[-1]
+    place = np.arange(first, last) - np.repeat(starts, np.diff(starts, append=last))
+    weights = _PLACES.take(place & len(_PLACES) - 1)
+    if (ends - starts).max() > len(_PLACES):
+        far = np.flatnonzero(place >= len(_PLACES))
+        weights[far] = mixed(weights[far] + (place[far] // len(_PLACES)).astype(np.uint64)) | np.uint64(1)
+    weights *= _BYTES.take(data[first:last])
+    sums = np.add.reduceat(weights, edges[:-1] - first)[::2]  # every other sum is that of a gap
+    return starts, ends, mixed(sums + (ends - starts).astype(np.uint64))
