@@ -83,9 +83,9 @@ def _clean_exprs() -> list[Column]:
     ]
 
 
-def clean_columns(records: DataFrame) -> DataFrame:
-    """Typed, trimmed register columns from distinct raw records."""
-    return records.select(*_clean_exprs())
+def clean_columns(records: DataFrame, *others: str) -> DataFrame:
+    """Typed, trimmed register columns from distinct raw records, and ``others`` as they are."""
+    return records.select(*_clean_exprs(), *others)
 
 
 def record_key() -> Column:

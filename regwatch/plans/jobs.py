@@ -32,7 +32,7 @@ from regwatch.plans import dashboard, publish, refresh
 from regwatch.schema import CLEAN_REGISTER_COLUMNS
 from regwatch.session import work_path
 from regwatch.sources import sinks, tables
-from regwatch.streaming import register_stream
+from regwatch.streaming import notices, register_stream
 
 # Dashboard defaults: warning and critical windows in days.
 WARN_DAYS = 90
@@ -498,11 +498,14 @@ def snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 FILES_PER_BATCH = 1000
 
 
+def _stream_source(tables_dir: str) -> str:
+    # as a pattern, the table may be one file or a folder of part files
+    return f"{tables_dir.rstrip('/')}/register_rows.parque[t]"
+
+
 def _stream(spark: SparkSession, tables_dir: str) -> register_stream.StreamTables:
     root = work_path(spark, "register_stream")
-    # as a pattern, the table may be one file or a folder of part files
-    source = f"{tables_dir.rstrip('/')}/register_rows.parque[t]"
-    return register_stream.run_register_stream(spark, source, root, max_files_per_trigger=FILES_PER_BATCH)
+    return register_stream.run_register_stream(spark, _stream_source(tables_dir), root, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_register_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,6 +523,14 @@ def stream_current_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register_stream.streamed_current_register(spark, _stream(spark, tables_dir))
 
 
+def stream_expiry_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each expiry notice once, with the time its first record landed.
+
+    The table's files needn't be in the order of landing, so they are taken in one batch.
+    """
+    return notices.stream_notices(spark, _stream_source(tables_dir), work_path(spark, "notices"), WARN_DAYS, CRIT_DAYS)
+
+
 def dashboard_page_run(
     spark: SparkSession,
     tables_dir: str,

@@ -1,4 +1,5 @@
--- Clean records with the raw days, division and category texts that the checks read.
+-- Clean records with the raw days, division and category texts that the checks read,
+-- and the time each first landed.
 -- ws holds the characters with the Unicode White_Space property.
 WITH w AS (
     SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160)
@@ -7,9 +8,11 @@ WITH w AS (
         || chr(8239) || chr(8287) || chr(12288) AS ws
 ),
 records AS (
-    SELECT DISTINCT upload_id, unit_id, as_of, row_no, doc_code, doc_name, revision, category,
-           division, effective_text, review_text, days_left_text, validity_text, status
+    SELECT upload_id, unit_id, as_of, row_no, doc_code, doc_name, revision, category,
+           division, effective_text, review_text, days_left_text, validity_text, status,
+           min(loaded_at) AS first_loaded
     FROM register_rows
+    GROUP BY ALL
 ),
 t AS (
     SELECT r.*,
@@ -64,5 +67,6 @@ SELECT
     days_left_text AS raw_days_text,
     division AS raw_division,
     category AS raw_category,
+    first_loaded,
     ws
 FROM t
