@@ -3,42 +3,46 @@
 Raw register rows are read as a file stream (Parquet) and handled batch by
 batch in ``foreachBatch``:
 
-1. **ingest**: each batch is cleaned like the batch loader and appended to the
-   clean register table, skipping records the table already holds (same
-   ``record_key`` in the same upload). A file delivered again days later, or a
-   record landing long after its snapshot day, is therefore stored once and
-   never dropped for lateness; no watermark or unbounded state store is needed.
-2. **status**: record counts per (upload, unit, day) are recomputed from the
-   clean table for the units the batch touched, and those unit partitions of
-   the counts table are replaced. The per-upload figures are read from it.
-3. **current**: each unit's current register is upserted with the batch's
-   records (``merge_current_register``): a newer snapshot replaces it, later
-   records of the current snapshot join it, older snapshots are ignored.
-
-Every step is idempotent, and the stream's checkpoint records finished
-batches, so a restart after a stop neither loses nor repeats a record.
+1. **ingest**: each batch is cleaned like the batch loader, and the records that
+   the clean table doesn't hold yet are added to it. The table is partitioned by
+   a bucket of the upload, so a batch reads the keys of its own buckets only. A file delivered
+   again days later, or a record landing long after its snapshot day, is stored once
+   and never dropped for lateness; no watermark or unbounded state store is needed.
+2. **status**: the new records are counted per (upload, unit, day) and the counts are
+   kept under the batch's number. Reading adds them up, so no batch counts old records again.
+3. **current**: every snapshot's unit and day are judged by these counts, that is by all of its
+   records so far. Units whose latest snapshot is another one now, or has new records, get
+   their current register replaced from the clean table.
+
+Each step writes under the batch's number or replaces whole partitions, and the stream's checkpoint
+records finished batches, so a restart after a stop neither loses nor repeats a record.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regwatch.functions.classes import EXPIRED, VALID
 from regwatch.operators.cleaning import keyed_clean_register
-from regwatch.plans.publish import _overwrite_partitions, _read_or_empty, merge_current_register, read_current
+from regwatch.plans.publish import CLEAN_REGISTER_DDL, _overwrite_partitions, _read_or_empty, read_current, replace_current_registers
 from regwatch.schema import CLEAN_REGISTER_COLUMNS, RAW_REGISTER_SCHEMA
 
-CLEAN_DDL = (
-    "upload_id bigint, unit_id bigint, as_of date, row_no bigint, doc_code string, doc_name string, "
-    "revision string, category string, division string, effective_text string, review_text string, "
-    "days_left bigint, validity_text string, status string, effective_date date, review_date date, "
-    "record_key string"
-)
-COUNTS_DDL = "upload_id bigint, as_of date, records bigint, valid bigint, expired bigint, due_90 bigint, unit_id bigint"
+BUCKETS = 64  # folders that the clean table's uploads are dealt into
+CLEAN_DDL = f"{CLEAN_REGISTER_DDL}, record_key string, bucket int, batch bigint"
+COUNTS_DDL = "upload_id bigint, unit_id bigint, as_of date, records bigint, valid bigint, expired bigint, due_90 bigint, batch bigint"
+
+
+def _bucket() -> Column:
+    return F.coalesce(F.pmod("upload_id", F.lit(BUCKETS)), F.lit(0)).cast("int").alias("bucket")
+
+
+def _buckets_of(uploads: DataFrame) -> list[int]:
+    """The buckets that hold these uploads, ``BUCKETS`` at most."""
+    return [row.bucket for row in uploads.select(_bucket()).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -74,55 +78,66 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _ingest(batch: DataFrame, tables: StreamTables) -> DataFrame:
-    """Append the batch's new records to the clean table; return all of the batch's records.
-
-    A record can only repeat one held in the same upload, so the held keys are
-    first narrowed to the batch's uploads (a semi-join on a short list of
-    upload ids) and only those reach the anti-join's shuffle. The cost of a
-    batch then follows the size of its own uploads, not the table's history.
-    """
-    spark = batch.sparkSession
-    keyed = keyed_clean_register(batch).checkpoint(eager=True)
-    batch_uploads = keyed.select("upload_id").distinct()
-    held = (
-        _read_or_empty(spark, tables.clean, CLEAN_DDL)
-        .select("upload_id", "record_key")
-        .join(batch_uploads, "upload_id", "left_semi")
-    )
-    fresh = keyed.join(held, ["upload_id", "record_key"], "left_anti").checkpoint(eager=True)
-    if fresh.take(1):
-        fresh.hint("rebalance", F.col("unit_id")).write.mode("append").partitionBy("unit_id").parquet(tables.clean)
-    return keyed
+def _ingest(batch: DataFrame, number: int, tables: StreamTables) -> bool:
+    """Add the batch's new records to the clean table; false if it has no records at all."""
+    keyed = keyed_clean_register(batch).select("*", _bucket()).checkpoint(eager=True)
+    buckets = _buckets_of(keyed)
+    held = _read_or_empty(batch.sparkSession, tables.clean, CLEAN_DDL).where(F.col("bucket").isin(buckets) & (F.col("batch") != number))
+    fresh = keyed.join(held.select("upload_id", "record_key"), ["upload_id", "record_key"], "left_anti")
+    if buckets:
+        _overwrite_partitions(fresh.withColumn("batch", F.lit(number).cast("long")), tables.clean, ("bucket", "batch"))
+    return bool(buckets)
 
 
-def _refresh_counts(fresh: DataFrame, tables: StreamTables) -> None:
-    """Recompute per-(upload, unit, day) counts for the units in ``fresh`` from the clean table."""
-    spark = fresh.sparkSession
-    touched = fresh.select("unit_id").distinct()
-    clean = _read_or_empty(spark, tables.clean, CLEAN_DDL).join(touched, "unit_id", "left_semi")
+def _count(spark: SparkSession, number: int, tables: StreamTables) -> None:
+    """Count the records that the batch added."""
     valid = F.col("status") == VALID
-    counts = clean.groupBy("upload_id", "unit_id", "as_of").agg(
+    counts = _read_or_empty(spark, tables.clean, CLEAN_DDL).where(F.col("batch") == number).groupBy("upload_id", "unit_id", "as_of", "batch").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(valid).alias("valid"),
         F.count_if(F.col("status") == EXPIRED).alias("expired"),
         F.count_if(valid & (F.col("days_left") <= 90)).alias("due_90"),
-    ).checkpoint(eager=True)
-    _overwrite_partitions(counts, tables.counts, ("unit_id",))
+    )
+    _overwrite_partitions(counts, tables.counts, ("batch",))
+
+
+def _identified(counts: DataFrame) -> DataFrame:
+    """Every upload's unit and day: those most of its records carry, ties to the lowest unit and the latest day."""
+    per_unit = counts.groupBy("upload_id", "unit_id").agg(F.sum("records").alias("_n"))
+    per_day = counts.groupBy("upload_id", "as_of").agg(F.sum("records").alias("_n"))
+    unit = per_unit.groupBy("upload_id").agg(F.max_by("unit_id", F.struct("_n", -F.col("unit_id"))).alias("unit_id"))
+    day = per_day.groupBy("upload_id").agg(F.max_by("as_of", F.struct("_n", "as_of")).alias("as_of"))
+    return unit.join(day, "upload_id")
 
 
-def process_batch(batch: DataFrame, tables: StreamTables) -> None:
-    """Handle one micro-batch: ingest, then refresh counts and current registers.
+def _latest(counts: DataFrame) -> DataFrame:
+    """Each unit's latest snapshot."""
+    last = F.max_by(F.struct("upload_id", "as_of"), F.struct("as_of", "upload_id"))
+    return _identified(counts).groupBy("unit_id").agg(last.alias("_last")).select("unit_id", "_last.*")
 
-    The later steps take all records of the batch, also those the clean table
-    holds already. So when a stop between the steps makes the batch run again,
-    the counts and current registers still follow.
+
+def _renew_current(spark: SparkSession, number: int, tables: StreamTables) -> None:
+    """Replace the current registers that the batch changed."""
+    counts = _read_or_empty(spark, tables.counts, COUNTS_DDL)
+    before = _latest(counts.where(F.col("batch") != number)).select("unit_id", "upload_id")
+    touched = counts.where(F.col("batch") == number).select("upload_id").distinct().withColumn("_touched", F.lit(True))
+    unchanged = before.withColumn("_before", F.lit(True))
+    latest = _latest(counts).join(unchanged, ["unit_id", "upload_id"], "left").join(touched, "upload_id", "left")
+    changed = latest.where("_touched or _before is null").select("unit_id", "upload_id", "as_of").checkpoint(eager=True)
+    buckets = _buckets_of(changed)
+    if buckets:
+        records = _read_or_empty(spark, tables.clean, CLEAN_DDL).where(F.col("bucket").isin(buckets))
+        replace_current_registers(records, changed, tables.current)
+
+
+def process_batch(batch: DataFrame, number: int, tables: StreamTables) -> None:
+    """Handle one micro-batch: ingest, then count its new records and renew the current registers.
+
+    A batch that is run again after a stop writes the same records and counts under its number.
     """
-    records = _ingest(batch, tables)
-    if not records.take(1):
-        return
-    _refresh_counts(records, tables)
-    merge_current_register(records.sparkSession, records, tables.current)
+    if _ingest(batch, number, tables):
+        _count(batch.sparkSession, number, tables)
+        _renew_current(batch.sparkSession, number, tables)
 
 
 def start_register_stream(
@@ -140,7 +155,7 @@ def start_register_stream(
     """
     tables = StreamTables(root)
     stream = read_raw_stream(spark, source, max_files_per_trigger, glob)
-    writer = stream.writeStream.foreachBatch(lambda df, _epoch: process_batch(df, tables)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, number: process_batch(df, number, tables)).option(
         "checkpointLocation", tables.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -162,28 +177,15 @@ def streamed_clean_register(spark: SparkSession, tables: StreamTables) -> DataFr
 
 
 def streamed_snapshot_status(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """Per upload: total, valid, expired and due within 90 days, with its unit and day.
-
-    The unit and day are those most of the upload's records carry, ties to
-    the lowest unit and the latest day, read from the small counts table.
-    """
+    """Per upload: total, valid, expired and due within 90 days, with its unit and day."""
     counts = _read_or_empty(spark, tables.counts, COUNTS_DDL)
-    per_unit = counts.groupBy("upload_id", "unit_id").agg(F.sum("records").alias("_n"))
-    per_day = counts.groupBy("upload_id", "as_of").agg(F.sum("records").alias("_n"))
-    unit = per_unit.groupBy("upload_id").agg(
-        F.max_by("unit_id", F.struct("_n", -F.col("unit_id"))).alias("unit_id")
-    )
-    day = per_day.groupBy("upload_id").agg(
-        F.max_by("as_of", F.struct("_n", "as_of")).alias("as_of")
-    )
     totals = counts.groupBy("upload_id").agg(
         *[F.sum(c).cast("long").alias(n) for c, n in (("records", "total"), ("valid", "valid"), ("expired", "expired"), ("due_90", "due_90"))]
     )
-    return totals.join(unit, "upload_id").join(day, "upload_id").select(
-        "upload_id", "unit_id", "as_of", "total", "valid", "expired", "due_90"
-    )
+    return totals.join(_identified(counts), "upload_id").select("upload_id", "unit_id", "as_of", "total", "valid", "expired", "due_90")
 
 
 def streamed_current_register(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """Each unit's current register as kept by the stream."""
-    return read_current(spark, tables.current)
+    """Each unit's current register as kept by the stream. A unit that has lost its last snapshot to another one has none."""
+    latest = _latest(_read_or_empty(spark, tables.counts, COUNTS_DDL)).select("unit_id", "upload_id")
+    return read_current(spark, tables.current).join(latest, ["unit_id", "upload_id"], "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from regwatch.functions import coerce_days_left
 from regwatch.functions.text import division_norm
-from regwatch.operators.cleaning import clean_register, keyed_clean_register
+from regwatch.operators.cleaning import clean_register
 from regwatch.plans import jobs, publish
 from regwatch.schema import RAW_REGISTER_SCHEMA
 from regwatch.sources import sinks, tables
@@ -61,14 +61,58 @@ def test_unreadable_tables_are_not_taken_for_missing_ones(spark, scratch):
         publish._read_or_empty(spark, scratch, publish.MANIFEST_DDL).collect()
 
 
+def _streamed_codes(spark, kept):
+    found = register_stream.streamed_current_register(spark, kept).collect()
+    return sorted((row.unit_id, row.upload_id, str(row.as_of), row.doc_code[-2:]) for row in found)
+
+
 def test_a_stray_day_does_not_let_an_older_snapshot_in(spark, scratch):
-    table = os.path.join(scratch, "current")
+    kept = register_stream.StreamTables(scratch)
     march, april, may = (dt.date(2024, month, 1) for month in (3, 4, 5))
     newest = [(5, 1, may, "WB-AAA-PS-01"), (5, 1, may, "WB-AAA-PS-02"), (5, 1, march, "WB-AAA-PS-03")]
     older = [(4, 1, april, "WB-AAA-PS-09")]
-    for rows in (newest, older):
-        publish.merge_current_register(spark, keyed_clean_register(_raw(spark, rows)), table)
-    assert {row.upload_id for row in publish.read_current(spark, table).collect()} == {5}
+    for number, rows in enumerate((newest, older)):
+        register_stream.process_batch(_raw(spark, rows), number, kept)
+        assert _streamed_codes(spark, kept) == [(1, 5, "2024-05-01", code) for code in ("01", "02", "03")]
+
+
+def test_a_snapshot_split_over_batches_is_judged_by_all_its_records(spark, scratch):
+    kept = register_stream.StreamTables(scratch)
+    march, april, may = (dt.date(2024, month, 1) for month in (3, 4, 5))
+    batches = [
+        [(4, 1, april, "WB-AAA-PS-09"), (6, 2, april, "WB-AAA-PS-08")],
+        [(5, 1, march, "WB-AAA-PS-03")],  # its first record carries a stray day and looks older
+        [(5, 1, may, "WB-AAA-PS-01"), (5, 1, may, "WB-AAA-PS-02")],
+        [(6, 1, april, "WB-AAA-PS-06"), (6, 1, april, "WB-AAA-PS-07")],  # upload 6 turns out to be unit 1's
+    ]
+    unit_2, full = (2, 6, "2024-04-01", "08"), [(1, 5, "2024-05-01", code) for code in ("01", "02", "03")]
+    expected = [[(1, 4, "2024-04-01", "09"), unit_2], [(1, 4, "2024-04-01", "09"), unit_2], [*full, unit_2], full]
+    for number, (rows, current) in enumerate(zip(batches, expected, strict=True)):
+        for _ in range(2):  # run again, as after a stop
+            register_stream.process_batch(_raw(spark, rows), number, kept)
+        assert _streamed_codes(spark, kept) == current
+    assert sorted((row.upload_id, row.unit_id, row.total) for row in register_stream.streamed_snapshot_status(spark, kept).collect()) == [(4, 1, 1), (5, 1, 3), (6, 1, 3)]
+
+
+def test_an_upload_is_published_again_when_records_land_late(spark, scratch):
+    day, other = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    uploads = spark.createDataFrame([(i, 1, "csv", dt.datetime(2024, i, 1)) for i in (1, 2, 3)], UPLOADS)
+    first = [(1, 1, day, "WB-AAA-PS-01"), (2, 1, day, "WB-AAA-PS-02"), (3, 1, other, "WB-AAA-PS-03")]
+    held = lambda: sorted((row.upload_id, row.doc_code[-2:]) for row in publish.read_published(spark, scratch).collect())
+    files = lambda: {name for _, _, names in os.walk(f"{scratch}/register/unit_id=1/as_of={other}") for name in names}
+    publish.publish_snapshots(spark, clean_register(_raw(spark, first)), uploads, scratch)
+    untouched = files()
+    rows = [*first, first[0], (1, 1, day, "WB-AAA-PS-04")]  # one record again, and one that is new
+    for _ in range(2):
+        manifest = publish.publish_snapshots(spark, clean_register(_raw(spark, rows)), uploads, scratch)
+        assert _statuses(manifest) == [(1, "published", 1), (1, "published", 2), (2, "published", 1), (3, "published", 1)]
+        assert held() == [(1, "01"), (1, "04"), (2, "02"), (3, "03")]
+        assert files() == untouched
+    table = os.path.join(scratch, "current")
+    assert sorted(row.upload_id for row in publish.update_current_registers(spark, scratch, table).collect()) == [3]
+    late = clean_register(_raw(spark, [*rows, (3, 1, other, "WB-AAA-PS-05")]))
+    publish.publish_snapshots(spark, late, uploads, scratch)
+    assert sorted(row.doc_code[-2:] for row in publish.update_current_registers(spark, scratch, table).collect()) == ["03", "05"]
 
 
 def test_wide_csv_files_keep_their_columns(spark, scratch):
@@ -101,9 +145,9 @@ def test_stream_reads_a_table_of_many_files(spark, small_dir, scratch):
 def test_stream_catches_up_after_a_stop_between_steps(spark, scratch):
     kept = register_stream.StreamTables(scratch)
     batch = _raw(spark, [(1, 1, dt.date(2024, 3, 1), f"WB-AAA-PS-0{i}") for i in (1, 2)])
-    register_stream._ingest(batch, kept)  # the run ends here
+    register_stream._ingest(batch, 0, kept)  # the run ends here
     for _ in range(2):
-        register_stream.process_batch(batch, kept)
+        register_stream.process_batch(batch, 0, kept)
         assert register_stream.streamed_clean_register(spark, kept).count() == 2
         assert [row.total for row in register_stream.streamed_snapshot_status(spark, kept).collect()] == [2]
         assert register_stream.streamed_current_register(spark, kept).count() == 2
