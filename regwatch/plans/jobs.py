@@ -24,6 +24,7 @@ from regwatch.operators import (
     history,
     lifecycle,
     summaries,
+    titles,
     trend,
     units,
     workbook,
@@ -263,6 +264,11 @@ def urgency_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expiry.urgency_map(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid documents of each current register whose titles say nearly the same as another code's."""
+    return titles.overlapping_documents(_current(spark, tables_dir))
+
+
 # Across units -----------------------------------------------------------------
 
 
@@ -281,6 +287,16 @@ def division_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return units.division_benchmark(_current(spark, tables_dir))
 
 
+def shared_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Procedures that several units keep under nearly the same title.
+
+    Each family's documents are written to a new folder under the shared checkpoint folder.
+    """
+    target = work_path(spark, "procedure_families")
+    titles.procedure_families(_current(spark, tables_dir)).write.parquet(target)
+    return titles.shared_procedures(spark.read.parquet(target))
+
+
 def stale_registers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units whose latest CSV snapshot is older than 90 days on the reference day, or missing."""
     return units.stale_registers(
