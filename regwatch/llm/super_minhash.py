@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from regwatch.llm.batches import map_texts
-from regwatch.llm.ngram_join import band_plan, components
+from regwatch.llm.ngram_join import band_plan
 from regwatch.llm.word_windows import STEP, WordCodes, mixed, window_codes, words_of
+from regwatch.operators.components import components
 
 MOST_PLACES = 256  # places are numbered in one byte
 BLOCK = 64  # texts compared with as many others in one task
