@@ -23,6 +23,7 @@ from regwatch.operators import (
     filters,
     history,
     lifecycle,
+    renewal_risk as risks,
     summaries,
     titles,
     trend,
@@ -45,6 +46,8 @@ STALE_AFTER_DAYS = 90
 # Span of the quarterly compliance report.
 FIRST_QUARTER_END = _dt.date(2019, 3, 31)
 LAST_QUARTER_END = _dt.date(2026, 12, 31)
+# Lapses before this day are learned from, later ones judge what was learned.
+RISK_CUTOFF = _dt.date(2025, 1, 1)
 # Default sidebar filter and search pattern.
 FILTER_DIVISION = "DIVISI PRODUKSI"
 SEARCH_PATTERN = "kalibrasi|pemusnahan"
@@ -385,6 +388,18 @@ def renewal_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.renewal_lead_time(_clean(spark, tables_dir))
 
 
+def renewal_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk of lapse of documents due since the cutoff, as told at the cutoff, beside what happened.
+
+    The risks of all valid documents in the current registers are written to a new
+    folder under the shared checkpoint folder.
+    """
+    cases = risks.renewal_cases(_clean(spark, tables_dir)).checkpoint()
+    model = risks.RenewalRiskModel(cases, RISK_CUTOFF)
+    risks.current_risks(_current(spark, tables_dir), cases, model).write.parquet(work_path(spark, "current_risks"))
+    return risks.judged_risks(cases, model, RISK_CUTOFF)
+
+
 def quarterly_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's compliance at every quarter's end, by the registers in force that day."""
     return lifecycle.quarterly_compliance(
