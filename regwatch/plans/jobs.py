@@ -17,6 +17,7 @@ from regwatch.operators import (
     agreement,
     approx,
     cleaning,
+    corrections,
     current,
     divisions,
     expiry,
@@ -24,13 +25,14 @@ from regwatch.operators import (
     history,
     lifecycle,
     renewal_risk as risks,
+    stored_summaries,
     summaries,
     titles,
     trend,
     units,
     workbook,
 )
-from regwatch.plans import dashboard, publish, refresh
+from regwatch.plans import dashboard, deliveries, publish, refresh
 from regwatch.schema import CLEAN_REGISTER_COLUMNS
 from regwatch.session import work_path
 from regwatch.sources import sinks, tables
@@ -43,6 +45,9 @@ CRIT_DAYS = 30
 # (days) beyond which a unit's latest snapshot is stale.
 REFERENCE_DAY = _dt.date(2027, 1, 1)
 STALE_AFTER_DAYS = 90
+# Month ends that restated figures are looked for.
+FIRST_MONTH_END = _dt.date(2019, 1, 31)
+LAST_MONTH_END = _dt.date(2026, 12, 31)
 # Span of the quarterly compliance report.
 FIRST_QUARTER_END = _dt.date(2019, 3, 31)
 LAST_QUARTER_END = _dt.date(2026, 12, 31)
@@ -267,6 +272,34 @@ def urgency_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expiry.urgency_map(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
 
 
+def filter_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of the current registers for every choice of unit, division and category.
+
+    They are written to a new folder under the shared checkpoint folder; ``stored_summaries.chosen_figures``
+    answers a filter choice from that table alone.
+    """
+    target = work_path(spark, "filter_cube")
+    stored_summaries.filter_cube(_current(spark, tables_dir), WARN_DAYS, CRIT_DAYS).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def register_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current registers with unknown divisions and dates filled in and categories, days and statuses corrected.
+
+    The mended register and a log of every change are written to a new folder under the shared checkpoint folder.
+    """
+    target = work_path(spark, "register_repair")
+    corrections.repair_register(_clean(spark, tables_dir), _current(spark, tables_dir)).write.parquet(f"{target}/register")
+    repaired = spark.read.parquet(f"{target}/register")
+    corrections.repair_log(repaired).write.parquet(f"{target}/changes")
+    return repaired.select(*corrections.REPAIRED_COLUMNS)
+
+
+def missing_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of numbers that a series of document codes skips, withdrawn or never used."""
+    return corrections.missing_numbers(_clean(spark, tables_dir))
+
+
 def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid documents of each current register whose titles say nearly the same as another code's."""
     return titles.overlapping_documents(_current(spark, tables_dir))
@@ -388,6 +421,25 @@ def renewal_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.renewal_lead_time(_clean(spark, tables_dir))
 
 
+def days_left_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how much time the valid documents of each region and the company have left.
+
+    One summary per unit and month is written to a new folder under the shared checkpoint folder, and answers the rest.
+    """
+    target = work_path(spark, "days_left_summaries")
+    stored_summaries.days_left_summaries(_clean(spark, tables_dir)).write.parquet(target)
+    return stored_summaries.days_left_history(spark.read.parquet(target), tables.read_units(spark, tables_dir))
+
+
+def restated_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end compliance figures that late uploads have changed, as reported then and as known now."""
+    uploads = tables.read_uploads(spark, tables_dir)
+    forms = workbook.workbook_register_rows(tables.read_sheet_rows(spark, tables_dir), uploads)
+    of_kind = lambda records, kind: records.select("upload_id", "status").join(uploads.where(f"kind = '{kind}'"), "upload_id", "left_semi")
+    records = of_kind(_clean(spark, tables_dir), "csv").unionByName(of_kind(forms, "xlsx"))
+    return corrections.restated_compliance(records, uploads, FIRST_MONTH_END, LAST_MONTH_END)
+
+
 def renewal_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The risk of lapse of documents due since the cutoff, as told at the cutoff, beside what happened.
 
@@ -525,6 +577,11 @@ def snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.published_summary(publish.read_published(spark, target), uploads)
 
 
+def publication_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every publication of every upload, as daily runs over the deliveries make them."""
+    return deliveries.publish_deliveries(spark, _raw(spark, tables_dir), work_path(spark, "publications"))
+
+
 # Files that one micro-batch of the register stream takes, so that a backlog is worked off in parts.
 FILES_PER_BATCH = 1000
 
