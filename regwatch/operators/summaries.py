@@ -328,24 +328,26 @@ def expiry_calendar(clean: DataFrame) -> DataFrame:
     )
 
 
-def expiry_calendar_wide(clean: DataFrame) -> DataFrame:
+def expiry_calendar_wide(clean: DataFrame, first_month: str = "2015-01", last_month: str = "2035-12") -> DataFrame:
     """The expiry calendar as a matrix: one row per snapshot and label, one column per month.
 
-    Columns are the months observed in the input, in order; a cell is 0 when
+    Columns are the months observed from ``first_month`` to ``last_month``, in order, so mistyped
+    years add none; reviews in any other month are counted under ``other_months``. A cell is 0 when
     the snapshot has no review in that month for the label. The month list is
-    collected first (one value per distinct review month, a small list); the
-    pivot then runs over the sparse counts and fills the gaps with 0, so the
-    zero-filled long grid is never built.
+    collected first; the pivot then runs over the sparse counts and fills the gaps
+    with 0, so the zero-filled long grid is never built.
     """
     counts = _dated_counts(clean)
-    months = [r["month"] for r in counts.select("month").distinct().orderBy("month").collect()]
+    listed = F.col("month").between(first_month, last_month)
+    months = [r["month"] for r in counts.where(listed).select("month").distinct().orderBy("month").collect()]
     wide = (
-        counts.join(snapshots(clean), "upload_id")
+        counts.withColumn("month", F.when(listed, F.col("month")).otherwise("other_months"))
+        .join(snapshots(clean), "upload_id")
         .groupBy(*SNAPSHOT, "label")
-        .pivot("month", months)
+        .pivot("month", [*months, "other_months"])
         .agg(F.sum("n"))
     )
-    return wide.fillna(0, subset=months)
+    return wide.fillna(0, subset=[*months, "other_months"])
 
 
 def days_left_histogram(clean: DataFrame, bins: int = 20) -> DataFrame:

@@ -7,7 +7,9 @@ register rows are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import tracemalloc
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from regwatch.operators import cleaning, workbook
 from regwatch.sources.register_csv import read_register_csv
 from regwatch.sources.sinks import export_register, export_view
-from regwatch.sources.workbook import read_workbooks
+from regwatch.sources.workbook import decode_workbook, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -206,3 +208,26 @@ def test_export_view_filters_and_renames(spark, scratch):
     assert "Sisa Hari" in header and "Masa Berlaku" not in header
     assert "Night\nshift hand-over" in text and "Calibration of scales" in text
     assert "Receive" not in text
+
+
+def test_a_long_sheet_is_read_in_little_memory():
+    # a sheet made up for the test
+    rows = 150_000
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as form:
+        main = f'xmlns="{MAIN}"'
+        form.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{REL}"><sheets><sheet name="Form" r:id="r1"/></sheets></workbook>')
+        form.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}"><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        with form.open("xl/worksheets/sheet1.xml", "w") as sheet:
+            sheet.write(f"<worksheet {main}><sheetData>".encode())
+            for i in range(1, rows + 1):
+                sheet.write(f'<row r="{i}"><c r="B{i}"><v>{i}</v></c><c r="C{i}" t="inlineStr"><is><t>WB-AAA-PS-{i}</t></is></c></row>'.encode())
+            sheet.write(b"</sheetData></worksheet>")
+    tracemalloc.start()
+    count, last = 0, None
+    for last in decode_workbook("form.xlsx", file.getvalue()):
+        count += 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (count, last) == (rows, ("form.xlsx", 0, "Form", rows - 1, [None, str(rows), f"WB-AAA-PS-{rows}"]))
+    assert peak < 5_000_000

@@ -14,7 +14,7 @@ from regwatch.operators.cleaning import clean_register
 from regwatch.plans import jobs, publish
 from regwatch.schema import RAW_REGISTER_SCHEMA
 from regwatch.sources import sinks, tables
-from regwatch.sources.register_csv import read_register_csv, read_trend_csv
+from regwatch.sources.register_csv import _width, read_register_csv, read_trend_csv
 from regwatch.streaming import register_stream
 
 UPLOADS = "upload_id long, unit_id long, kind string, uploaded_at timestamp"
@@ -128,6 +128,18 @@ def test_wide_csv_files_keep_their_columns(spark, scratch):
     assert (found["WB-BBB-PS-01"].status, found["WB-BBB-PS-01"].category) == ("Draft", "Tidak Dikategorikan")
 
 
+def test_commas_in_a_title_add_no_columns(spark, scratch):
+    title = "a," * 3000
+    with open(os.path.join(scratch, "register.csv"), "w", encoding="utf-8") as file:
+        file.write(f'Nomor Prosedur,Nama Prosedur,Keterangan\nWB-AAA-PS-01,"{title}",Berlaku\nWB-AAA-PS-02,x,Draft,beyond,the,header\n')
+    assert _width(spark, scratch) == 3
+    found = {r.doc_code: (r.doc_name, r.status) for r in read_register_csv(spark, scratch).collect()}
+    assert found == {"WB-AAA-PS-01": (title, "Berlaku"), "WB-AAA-PS-02": ("x", "Draft")}
+    with open(os.path.join(scratch, "broken.csv"), "w", encoding="utf-8") as file:
+        file.write('"Extra\nname",Nomor Prosedur,Nama Prosedur,A,B,Keterangan\n1,WB-BBB-PS-01,y,,,Berlaku\n')
+    assert {r.doc_code: r.status for r in read_register_csv(spark, scratch).collect()}["WB-BBB-PS-01"] == "Berlaku"
+
+
 def test_trend_csv_rows(spark, scratch):
     with open(os.path.join(scratch, "trend.csv"), "w", encoding="utf-8") as file:
         file.write(",".join(f"Extra {i}" for i in range(9)) + ",Tahun,Jumlah Prosedur\n" + "," * 9 + "2024,12\n")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -49,12 +51,15 @@ def test_distinct_codes_within_five_percent(spark, small_dir):
         assert abs(got[r["unit_id"]]["codes"] - r["c"]) <= 0.05 * r["c"]
 
 
-def test_wide_calendar_is_the_long_calendar_pivoted(spark, small_dir):
+@pytest.mark.parametrize("span", [("2015-01", "2035-12"), ("2024-03", "2025-02")])
+def test_wide_calendar_is_the_long_calendar_pivoted(spark, small_dir, span):
     clean = cleaning.clean_register(read_register_rows(spark, small_dir))
-    long = {(r["upload_id"], r["label"], r["month"]): r["n"] for r in summaries.expiry_calendar(clean).collect()}
-    wide = summaries.expiry_calendar_wide(clean)
+    long = defaultdict(int)
+    for r in summaries.expiry_calendar(clean).collect():
+        long[r["upload_id"], r["label"], r["month"] if span[0] <= r["month"] <= span[1] else "other_months"] += r["n"]
+    wide = summaries.expiry_calendar_wide(clean, *span)
     months = [c for c in wide.columns if c not in ("upload_id", "unit_id", "as_of", "label")]
-    assert months == sorted(months) == sorted({m for _, _, m in long})
+    assert months == [*sorted({m for _, _, m in long} - {"other_months"}), "other_months"]
     rows = wide.collect()
     assert sorted((r["upload_id"], r["label"]) for r in rows) == sorted({(u, lab) for u, lab, _ in long})
     for r in rows:
