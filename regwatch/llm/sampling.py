@@ -1,14 +1,13 @@
 """Bounded samples of labelled texts for fitting classifiers.
 
-The sample of a label holds at most ``per_label`` texts. Keys are dealt into
-``per_label`` buckets by hash and the smallest hash of each bucket is taken, a
-plain aggregate that combines before its shuffle, so a label with most of the
-rows costs no more than a rare one.
+The sample of a label holds its ``per_label`` usable texts of smallest hash, or all if it
+has no more. Only keys and hashes are ranked. Each task passes on the first of every
+label, so a label with most of the rows costs no more than a rare one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,19 +30,19 @@ def labelled_texts(
 
     ``labels`` holds ``key`` and ``label``; rows with a null in either are left
     out, and so are null texts and, to bound the sample's size, texts of more than
-    ``max_chars`` characters.
+    ``max_chars`` characters. Repeated rows count once.
     """
-    known = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).dropna()
-    dealt = F.xxhash64("_key")
-    picked = known.groupBy("_label", F.pmod(dealt, F.lit(per_label)).alias("_bucket")).agg(
-        F.min_by("_key", dealt).alias("_key")
-    )
+    known = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).dropna().distinct()
+    texts = docs.where(F.length(text) <= max_chars).select(F.col(key).alias("_key"), F.xxhash64(text).alias("_print"), F.col(text).alias("_text"))
+    usable = texts.select("_key", "_print").distinct().join(known, "_key")
+    first = Window.partitionBy("_label").orderBy(F.xxhash64("_key", "_print"), "_key", "_print")
+    picked = usable.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label).drop("_n")
     # per_label keys of each label at most, hence the broadcast
     rows = (
-        docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-        .where(F.length("_text") <= max_chars)
-        .join(F.broadcast(picked), "_key")
+        texts.join(F.broadcast(picked), ["_key", "_print"])
+        .dropDuplicates(["_key", "_print", "_label"])
         .select(F.xxhash64("_key").alias("_order"), "_text", "_label")
         .collect()
     )
-    return [(row._text, row._label) for row in sorted(rows, key=lambda row: (row._order, row._text, str(row._label)))]
+    rows.sort(key=lambda row: (row._order, row._text, str(row._label)))
+    return [(row._text, row._label) for row in rows]

@@ -1,8 +1,8 @@
 """Toxicity scores from a small recurrent network.
 
 A bidirectional gated recurrent network reads windows of words. A word enters as
-the sum of a vector of its own, if training has seen it often enough, and a vector
-made from its letter trigrams. Attention pools the states of a window into one
+the sum of a vector of its own, if training has seen it often enough, or else of its
+beginning, and a vector made from its letter trigrams. Attention pools the states of a window into one
 score. All windows of a text overlap by half, and the strongest ones decide on it.
 """
 
@@ -22,6 +22,7 @@ from regwatch.llm.batches import map_texts
 WINDOW = 32
 STRIDE = 16
 TRIGRAMS = 512  # buckets for letter trigrams
+BEGINNING = 4  # letters by which rarer words are known
 CACHED_WORDS = 200_000
 BATCH = 2048  # windows scored at once
 WORDS_AT_ONCE = 4096
@@ -32,13 +33,23 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The known words, the network's weights and the calibration of a text's strongest windows."""
+    """The known words and beginnings, the network's weights and the calibration of a text's strongest windows."""
 
     words: dict[str, int]
     weights: Weights
     calibration: np.ndarray
 
 
+def beginning(word: str) -> str:
+    """The word's first letters, marked as no word is."""
+    return word[:BEGINNING] + "*"
+
+
+def _vector_rows(words: list[str], numbers: dict[str, int]) -> np.ndarray:
+    """For each word the row of its own vector, or of its beginning's, or 0."""
+    return np.array([numbers.get(word) or numbers.get(beginning(word), 0) for word in words])
+
+
 def trigram_counts(words: list[str]) -> np.ndarray:
     """For each word, how many of its letter trigrams (edges marked) fall into each bucket, up to 255."""
     points = [np.frombuffer(f"<{word}>".encode("utf-32-le", "surrogatepass"), "<u4") for word in words]
@@ -142,7 +153,7 @@ class ToxicityScorer:
             self.gates = np.concatenate([self.gates, np.zeros_like(self.gates)])
         for i in range(0, len(words), WORDS_AT_ONCE):
             some = words[i : i + WORDS_AT_ONCE]
-            own = np.array([self.model.words.get(word, 0) for word in some])
+            own = _vector_rows(some, self.model.words)
             self.gates[first + i : first + i + len(some)] = _input_gates(self.model.weights, own, trigram_counts(some))
         self.places.update(zip(words, range(first, first + len(words)), strict=True))
 
@@ -232,7 +243,7 @@ def train_toxicity_network(
     toxic texts comes to be the offending one. At first, the windows are scored, and the
     words' vectors set, by how much more often toxic texts hold a word. Words
     in fewer than ``least_texts`` texts, and all beyond the ``most_words`` most
-    frequent, are known by their trigrams alone.
+    frequent, are known by their beginnings, of which the same holds, and their trigrams.
     """
     labels = np.array([label for _, label in sample], np.float32)
     if not 0 < labels.sum() < len(labels):
@@ -242,10 +253,11 @@ def train_toxicity_network(
     listed = [[same.setdefault(word, word) for word in WORD.findall(text.lower())] for text, _ in sample]
     times = Counter(word for words in listed for word in set(words))
     every = sorted(times)
-    frequent = sorted((-n, word) for word, n in times.items() if n >= least_texts)[:most_words]
-    numbers = {word: i for i, (_, word) in enumerate(frequent, 1)}
+    begun = Counter(start for words in listed for start in {beginning(word) for word in words})
+    frequent = [key for counted in (times, begun) for _, key in sorted((-n, key) for key, n in counted.items() if n >= least_texts)[:most_words]]
+    numbers = {key: i for i, key in enumerate(frequent, 1)}
     place = {word: i for i, word in enumerate(every, 1)}
-    own = np.array([0, *(numbers.get(word, 0) for word in every)])
+    own = np.append(0, _vector_rows(every, numbers))
     counts = np.zeros((len(every) + 1, TRIGRAMS), np.uint8)
     for i in range(0, len(every), WORDS_AT_ONCE):
         some = every[i : i + WORDS_AT_ONCE]
@@ -261,10 +273,10 @@ def train_toxicity_network(
         "input": draw(width, 6 * size), "shift": np.zeros(6 * size, np.float32), "ahead": draw(size, 3 * size), "back": draw(size, 3 * size),
         "focus": draw(2 * size), "out": draw(2 * size), "bias": np.zeros(1, np.float32),
     }
-    toxic = Counter(word for words, label in zip(listed, labels, strict=True) if label for word in set(words))
+    toxic = Counter(key for words, label in zip(listed, labels, strict=True) if label for key in {*words, *map(beginning, words)})
     odds = np.zeros(len(numbers) + 1, np.float32)
-    for word, i in numbers.items():
-        rates = (toxic[word] + 1) / (labels.sum() + 2), (times[word] - toxic[word] + 1) / (len(labels) - labels.sum() + 2)
+    for key, i in numbers.items():
+        rates = (toxic[key] + 1) / (labels.sum() + 2), (times[key] + begun[key] - toxic[key] + 1) / (len(labels) - labels.sum() + 2)
         odds[i] = max(0.0, np.log(rates[0] / rates[1]) - 1)
     w["words"][:, 0] = odds
     w["words"][0] = 0

@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from regwatch.llm.compression_quality import score_quality, train_compression_model
 from regwatch.llm.language_kernel import identify_languages, train_language_kernel
 from regwatch.llm.sampling import labelled_texts
-from regwatch.llm.toxicity_network import WINDOW, ToxicityScorer, cut_windows, score_toxicity, train_toxicity_network
+from regwatch.llm.toxicity_network import (
+    TRIGRAMS, WINDOW, ToxicityScorer, _gradients, cut_windows, score_toxicity, train_toxicity_network, window_scores,
+)
 
 SYLLABLES = {"aa": ["bo", "lum", "tra", "ke"], "bb": ["ši", "rün", "zö", "fet"]}
 ODD = [(1, None), (2, ""), (3, "123 !!"), (4, "bolum " * 30_000), (5, "x"), (5, "x")]
@@ -81,12 +84,56 @@ def test_toxicity_of_a_single_window(spark, odd_docs):
 
 @pytest.mark.parametrize("words", [0, 1, WINDOW, WINDOW + 1, 5 * WINDOW - 3])
 def test_windows_cover_every_word(words):
-    import numpy as np
-
     windows = cut_windows(np.arange(1, words + 1))
     assert set(windows.ravel()) - {0} == set(range(1, words + 1))
 
 
+def test_unseen_insults_are_known_by_their_beginning():
+    rng = random.Random(4)
+    endings = ["".join(rng.choices("aeioubdfg", k=4)) for _ in range(400)]  # invented insults, hardly one of them seen twice
+
+    def text(toxic: bool) -> str:
+        words = prose(rng, "aa", 100).split()
+        for _ in range(4 * toxic):
+            words.insert(rng.randint(40, 60), "grob" + rng.choice(endings))
+        return " ".join(words)
+
+    model = train_toxicity_network([(text(i % 3 == 0), int(i % 3 == 0)) for i in range(240)], passes=6)
+    found = ToxicityScorer(model).logits([text(i % 2 == 0) for i in range(80)])
+    assert sum((logit > 0) == (i % 2 == 0) for i, logit in enumerate(found)) >= 76
+
+
+def test_gradients_equal_small_changes_of_the_loss():
+    rng = np.random.default_rng(0)
+    size, width, words = 3, 4, 6
+    draw = lambda *shape: rng.normal(0, 0.5, shape)
+    w = {
+        "words": draw(words, width), "trigrams": draw(TRIGRAMS, width), "input": draw(width, 6 * size), "shift": draw(6 * size),
+        "ahead": draw(size, 3 * size), "back": draw(size, 3 * size), "focus": draw(2 * size), "out": draw(2 * size), "bias": draw(1),
+    }
+    own, shares = np.array([0, 3, 1, 5]), rng.random((4, TRIGRAMS)) / TRIGRAMS
+    places = np.array([[1, 3], [2, 1], [3, 0], [1, 0]])  # steps by windows; the second window is shorter
+    labels, cost = np.array([1.0, 0.0]), np.array([0.7, 0.3])
+
+    def loss() -> float:
+        gates = ((w["words"][own] + shares @ w["trigrams"]) @ w["input"] + w["shift"]).astype(np.float64)
+        score = window_scores(w, gates, places.T)
+        return float((cost * (np.logaddexp(0, score) - labels * score)).sum())
+
+    w["words"][0] = 0
+    gradients = _gradients(w, own, shares, places, labels, cost)
+    for name, gradient in gradients.items():
+        flat, step = w[name].reshape(-1), 1e-2
+        for i in np.argsort(-np.abs(gradient.reshape(-1)))[:4]:
+            before = flat[i]
+            flat[i] = before + step
+            above = loss()
+            flat[i] = before - step
+            below = loss()
+            flat[i] = before
+            assert gradient.reshape(-1)[i] == pytest.approx((above - below) / (2 * step), rel=0.02, abs=2e-4), name
+
+
 def test_training_needs_labels():
     for train in (train_language_kernel, train_compression_model, train_toxicity_network):
         with pytest.raises(ValueError):
@@ -98,5 +145,8 @@ def test_sample_is_bounded_and_repeatable(spark):
     odd = spark.createDataFrame([(1000, None, "a"), (1001, "z" * 30_000, "b"), (None, "no key", "a"), (1002, "no label", None)], "doc_id long, text string, lang string")
     sample = labelled_texts(docs.union(odd), docs.union(odd), "lang", 20)
     labels = [label for _, label in sample]
-    assert 10 <= labels.count("a") <= 20 and 5 <= labels.count("b") <= 10
+    assert (labels.count("a"), labels.count("b")) == (20, 10)
+    assert len(labelled_texts(docs.union(docs), docs.union(docs), "lang", 490)) == 500
+    one_key = docs.selectExpr("1L as doc_id", "text", "'a' as lang")
+    assert len(labelled_texts(one_key, one_key, "lang", 20)) == 20
     assert sample == labelled_texts(docs.union(odd).repartition(7), docs.union(odd), "lang", 20)
