@@ -22,6 +22,7 @@ from regwatch.llm.batches import map_texts
 
 BLOCK = 4096  # bytes compressed at a time, so that the dictionaries matter all through a long text
 LEVEL = 12  # lower levels miss the short matches that tell most
+PIECES = 4  # that a text's share of a dictionary is cut into
 ADDED = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType())])
 
 
@@ -57,10 +58,19 @@ class SizeDifference:
         return (bad - good) / (bad + good)
 
 
+def _share(content: bytes, size: int) -> bytes:
+    """Up to ``size`` bytes of a text, in ``PIECES`` pieces spread evenly from its start to its end."""
+    if len(content) <= size:
+        return content
+    piece = max(1, size // PIECES)
+    places = np.linspace(0, len(content) - piece, size // piece).astype(int)
+    return b"".join(content[at : at + piece] for at in places)
+
+
 def _dictionary(texts: list[str], shared: set[str], size: int) -> bytes:
     """Text for a dictionary: up to an equal share of ``size`` bytes from each text, without the ``shared`` lines."""
     own = ("\n".join(line for line in text.split("\n") if line not in shared) for text in texts)
-    return b"".join(text.encode("utf-8", "surrogatepass")[: max(64, size // len(texts))] for text in own)[:size]
+    return b"".join(_share(text.encode("utf-8", "surrogatepass"), max(64, size // len(texts))) for text in own)[:size]
 
 
 def train_compression_model(sample: list[tuple[str, int]], size: int = 400_000, rounds: int = 50) -> CompressionModel:

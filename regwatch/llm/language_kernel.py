@@ -9,7 +9,6 @@ language against the rest, turns those kernel values into a score per language.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,44 +18,46 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from regwatch.llm.batches import map_texts
 
 UNKNOWN = "und"
-BITS = 7  # of a letter's code within an n-gram
+BITS = 20  # of an n-gram's hash
 ADDED = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
 
 @dataclass(frozen=True)
 class KernelModel:
-    """Letters and n-grams of the landmarks, and what turns presence into scores."""
+    """N-grams of the landmarks, and what turns presence into scores."""
 
-    letters: np.ndarray  # code point -> letter code; 0: no letter, 1: a letter that no landmark has
-    grams: tuple[np.ndarray, ...]  # by n: n-gram code -> column, the last column for n-grams that no landmark has
+    letters: np.ndarray  # for each code point, whether it is a letter
+    grams: tuple[np.ndarray, ...]  # by n: n-gram hash -> column, the last column for n-grams that no landmark has
     landmarks: np.ndarray  # columns x landmarks, presence over the root of each landmark's number of n-grams
     weights: np.ndarray  # landmarks x languages
     languages: tuple[str, ...]
 
 
 def _letter_codes(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of all texts end to end, and the row of each."""
+    """Code points of all texts end to end, 0 for those that are no letters, and the row of each; the ends between texts have a row of their own."""
     points = [np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4") for text in texts]
-    ends = np.zeros(1, np.uint32)
-    points = [part for text in points for part in (text, ends, ends)]  # no n-gram spans two texts
-    sizes = np.array([len(part) for part in points]).reshape(-1, 3).sum(axis=1)
-    return letters[np.concatenate(points)].astype(np.int32), np.repeat(np.arange(len(texts)), sizes)
+    ends = np.zeros(2, np.uint32)  # no n-gram that starts in a text reaches the next one
+    sizes = np.array([len(part) for part in points])
+    rows = np.repeat(np.stack([np.arange(len(texts)), np.full(len(texts), len(texts))], axis=1).ravel(), np.stack([sizes, np.full(len(texts), 2)], axis=1).ravel())
+    joined = np.concatenate([part for text in points for part in (text, ends)])
+    return joined * letters[joined], rows
 
 
 def _gram_codes(codes: np.ndarray) -> list[np.ndarray]:
-    """Codes of the 1-, 2- and 3-grams starting at each place."""
-    two = codes[:-1] << BITS | codes[1:]
-    return [codes, two, two[:-1] << BITS | codes[2:]]
+    """Hashes of the 1-, 2- and 3-grams starting at each place. No script has too many letters for them."""
+    spread = np.uint32(0x9E3779B1)
+    two = codes[:-1] * spread + codes[1:]
+    return [gram * spread >> np.uint32(32 - BITS) for gram in (codes, two, two[:-1] * spread + codes[2:])]
 
 
 def presence(texts: list[str], letters: np.ndarray, grams: tuple[np.ndarray, ...], columns: int) -> np.ndarray:
     """A row for each text: which of the known n-grams it holds, over the root of their number."""
     codes, rows = _letter_codes(texts, letters)
-    found = np.zeros(len(texts) * (columns + 1), np.uint8)
+    found = np.zeros((len(texts) + 1) * (columns + 1), np.uint8)
     first = rows * (columns + 1)
     for table, gram in zip(grams, _gram_codes(codes), strict=True):
         found[first[: len(gram)] + table[gram]] = 1
-    known = found.reshape(len(texts), -1)[:, :columns].astype(np.float32)
+    known = found.reshape(len(texts) + 1, -1)[:-1, :columns].astype(np.float32)
     return known / np.sqrt(np.maximum(known.sum(axis=1, keepdims=True), 1))
 
 
@@ -69,17 +70,13 @@ def train_language_kernel(sample: list[tuple[str, str]], landmarks: int = 96, ri
     share = -(-landmarks // len(languages))
     chosen = [text for texts in by_language.values() for text in texts[:share]]
 
-    letters = np.zeros(0x110000, np.uint8)
-    seen = Counter(c for text in chosen for c in text.lower() if c.isalpha())
-    for first in range(0, 0x110000, 0x1000):
-        letters[first : first + 0x1000] = [chr(c).isalpha() for c in range(first, first + 0x1000)]
-    for code, (letter, _) in enumerate(seen.most_common((1 << BITS) - 2), 2):
-        letters[ord(letter)] = code
-    held = [np.unique(gram) for gram in _gram_codes(_letter_codes(chosen, letters)[0])]
+    letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    codes, rows = _letter_codes(chosen, letters)
+    held = [np.unique(gram[rows[: len(gram)] < len(chosen)]) for gram in _gram_codes(codes)]
     columns = sum(map(len, held))
     grams, start = [], 0
-    for n, codes in enumerate(held, 1):
-        table = np.full(1 << BITS * n, columns, np.int32)
+    for codes in held:
+        table = np.full(1 << BITS, columns, np.int32)
         table[codes] = np.arange(start, start + len(codes))
         grams.append(table)
         start += len(codes)

@@ -5,13 +5,14 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pytest
 
-from regwatch.llm.compression_quality import score_quality, train_compression_model
-from regwatch.llm.language_kernel import identify_languages, train_language_kernel
+from regwatch.llm.compression_quality import SizeDifference, score_quality, train_compression_model
+from regwatch.llm.language_kernel import identify_languages, predict, presence, train_language_kernel
 from regwatch.llm.sampling import labelled_texts
 from regwatch.llm.toxicity_network import (
     TRIGRAMS, WINDOW, ToxicityScorer, _gradients, cut_windows, score_toxicity, train_toxicity_network, window_scores,
@@ -45,6 +46,37 @@ def test_languages_are_told_apart(spark, odd_docs):
     assert identify_languages(odd_docs.limit(0), model).count() == 0
 
 
+def test_scripts_of_many_letters_are_told_apart():
+    rng = random.Random(6)
+    letters = [chr(0x4E00 + i) for i in range(800)]  # two made-up languages that share half of their 500 letters each
+    scripts = {"first": letters[:500], "second": letters[300:]}
+    text = lambda kind: " ".join("".join(rng.choices(scripts[kind], k=3)) for _ in range(100))
+    model = train_language_kernel([(text(kind), kind) for kind in scripts for _ in range(60)], landmarks=40)
+    kinds = [kind for kind in scripts for _ in range(30)]
+    assert predict(model, [text(kind) for kind in kinds])[0] == kinds
+
+
+def test_kernel_equals_shared_ngrams_counted(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, kind, 12) for kind in ("aa", "bb") for _ in range(4)]
+    model = train_language_kernel([(text, "aa") for text in texts[:4]] + [(text, "bb") for text in texts[4:]], landmarks=8)
+    grams = lambda text: {("\0\0" + "".join(c if c.isalpha() else "\0" for c in text.lower()) + "\0\0")[i : i + n] for n in (1, 2, 3) for i in range(2, len(text) + 2)}
+    kernel = presence(texts, model.letters, model.grams, len(model.landmarks)) @ model.landmarks
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts):
+            assert kernel[i, j] == pytest.approx(len(grams(a) & grams(b)) / math.sqrt(len(grams(a)) * len(grams(b))), abs=0.02)
+
+
+def test_late_marks_of_quality_count():
+    rng = random.Random(8)
+    bad = lambda: " ".join(word + rng.choice(["%%%", "&&&"]) for word in prose(rng, "aa").split())
+    text = lambda good: prose(rng, "bb", 300) + " " + (prose(rng, "aa") if good else bad())
+    model = train_compression_model([(text(i % 2), i % 2) for i in range(120)], size=20_000)
+    assert model.bad.count(b"%%%") > 50
+    difference = SizeDifference(model.good, model.bad)
+    assert sum((model.slope * difference(text(i % 2)) + model.offset > 0) == i % 2 for i in range(60)) >= 55
+
+
 def test_quality_from_compression(spark, odd_docs):
     rng = random.Random(2)
     bad = lambda: " ".join(word + rng.choice(["%%%", "&&&"]) for word in prose(rng, "aa").split())
