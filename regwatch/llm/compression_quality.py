@@ -2,13 +2,15 @@
 
 Two zstandard dictionaries are built, one from text labelled good and one from text
 labelled bad. Text compresses better with the dictionary of its own kind, so the
-difference of the two compressed sizes, over their sum, tells its kind. A
-logistic curve fitted to labelled texts outside the dictionaries turns it into a
+difference of the two compressed sizes, over their sum, tells its kind. Text that
+repeats itself compresses well with either, so how small it gets counts as well. A
+logistic curve fitted to labelled texts outside the dictionaries turns both into a
 probability.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -28,16 +30,19 @@ ADDED = StructType([StructField("score", DoubleType()), StructField("predicted",
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """Dictionaries of good and bad text, and the slope and offset of the calibration."""
+    """Dictionaries of good and bad text, and the calibration: a factor for each measure, and an offset."""
 
     good: bytes
     bad: bytes
-    slope: float
-    offset: float
+    calibration: np.ndarray
 
 
-class SizeDifference:
-    """Compressed size with the bad dictionary less that with the good one, as a share of their sum."""
+class CompressedSizes:
+    """Two measures of a text, and 1.
+
+    The first is its compressed size with the bad dictionary less that with the good one, as a share of
+    their sum, the second the logarithm of their mean over its own size.
+    """
 
     def __init__(self, good: bytes, bad: bytes) -> None:
         self.compressors = []
@@ -47,15 +52,15 @@ class SizeDifference:
             settings = dict(write_content_size=False, write_checksum=False, write_dict_id=False)
             self.compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, **settings))
 
-    def __call__(self, text: str | None) -> float:
+    def __call__(self, text: str | None) -> tuple[float, float, float]:
         content = (text or "").encode("utf-8", "surrogatepass")
         if not content:
-            return 0.0
+            return 0.0, 0.0, 1.0
         bad, good = (
             sum(len(compressor.compress(content[i : i + BLOCK])) for i in range(0, len(content), BLOCK))
             for compressor in self.compressors
         )
-        return (bad - good) / (bad + good)
+        return (bad - good) / (bad + good), math.log((bad + good) / 2 / len(content)), 1.0
 
 
 def _share(content: bytes, size: int) -> bytes:
@@ -84,16 +89,16 @@ def train_compression_model(sample: list[tuple[str, int]], size: int = 400_000,
     times = Counter(line for text in good[::2] + bad[::2] for line in set(text.split("\n")))
     shared = {line for line, n in times.items() if n > 1}
     dictionaries = _dictionary(good[::2], shared, size), _dictionary(bad[::2], shared, size)
-    difference = SizeDifference(*dictionaries)
+    measure = CompressedSizes(*dictionaries)
     rest = [(text, 1.0) for text in good[1::2] or good] + [(text, 0.0) for text in bad[1::2] or bad]
-    x, y = np.array([difference(text) for text, _ in rest]), np.array([label for _, label in rest])
-    scale = x.std() or 1.0
-    inputs, fit = np.stack([x / scale, np.ones(len(x))], axis=1), np.zeros(2)
-    for _ in range(rounds):  # Newton steps; the penalty keeps the slope finite when the classes don't overlap
-        p = 1 / (1 + np.exp(-inputs @ fit))
-        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-2 * np.eye(2)
+    x, y = np.array([measure(text) for text, _ in rest]), np.array([label for _, label in rest])
+    scale = np.append(np.where(x[:, :2].std(axis=0) > 0, x[:, :2].std(axis=0), 1), 1)
+    inputs, fit = x / scale, np.zeros(3)
+    for _ in range(rounds):  # Newton steps; the penalty keeps the factors finite when the classes don't overlap
+        p = 1 / (1 + np.exp(-np.clip(inputs @ fit, -500, 500)))
+        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-2 * np.eye(3)
         fit -= np.linalg.solve(curve, inputs.T @ (p - y) + 1e-2 * fit)
-    return CompressionModel(*dictionaries, float(fit[0] / scale), float(fit[1]))
+    return CompressionModel(*dictionaries, fit / scale)
 
 
 def score_quality(
@@ -101,18 +106,18 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``threshold``), from each whole text.
 
-    A null text counts as empty; an empty text compresses alike with both
-    dictionaries and gets the score of that. Without a model, for want of labels, every
+    A null text counts as empty; an empty text gets the score of one that no dictionary
+    makes smaller. Without a model, for want of labels, every
     score is 0.5. Input columns of these names are replaced.
     """
 
     def make() -> Callable[[list[str | None]], tuple]:
         if model is None:
             return lambda texts: (np.full(len(texts), 0.5), np.full(len(texts), int(threshold <= 0.5), np.int32))
-        difference = SizeDifference(model.good, model.bad)
+        measure = CompressedSizes(model.good, model.bad)
 
         def score(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-            logit = model.slope * np.array([difference(text) for text in texts]) + model.offset
+            logit = np.array([measure(text) for text in texts]) @ model.calibration
             scores = 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
             return scores, (scores >= threshold).astype(np.int32)
 

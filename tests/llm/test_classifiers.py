@@ -11,7 +11,7 @@ import random
 import numpy as np
 import pytest
 
-from regwatch.llm.compression_quality import SizeDifference, score_quality, train_compression_model
+from regwatch.llm.compression_quality import CompressedSizes, score_quality, train_compression_model
 from regwatch.llm.language_kernel import identify_languages, predict, presence, train_language_kernel
 from regwatch.llm.sampling import labelled_texts
 from regwatch.llm.toxicity_network import (
@@ -73,8 +73,16 @@ def test_late_marks_of_quality_count():
     text = lambda good: prose(rng, "bb", 300) + " " + (prose(rng, "aa") if good else bad())
     model = train_compression_model([(text(i % 2), i % 2) for i in range(120)], size=20_000)
     assert model.bad.count(b"%%%") > 50
-    difference = SizeDifference(model.good, model.bad)
-    assert sum((model.slope * difference(text(i % 2)) + model.offset > 0) == i % 2 for i in range(60)) >= 55
+    measure = CompressedSizes(model.good, model.bad)
+    assert sum((measure(text(i % 2)) @ model.calibration > 0) == i % 2 for i in range(60)) >= 55
+
+
+def test_texts_that_repeat_themselves_are_bad():
+    rng = random.Random(9)
+    bad = lambda: " ".join(word for word in prose(rng, "aa", 8).split() for _ in range(30))
+    model = train_compression_model([(prose(rng, "aa", 200), 1) if i % 2 else (bad(), 0) for i in range(80)])
+    measure = CompressedSizes(model.good, model.bad)
+    assert all((measure(prose(rng, "aa", 200) if i % 2 else bad()) @ model.calibration > 0) == i % 2 for i in range(40))
 
 
 def test_quality_from_compression(spark, odd_docs):
