@@ -5,9 +5,9 @@ tokens follow from a local rule: a sequence of tokens is the encoding of its byt
 exactly if each token may follow the one before it, that is, if no merge would join
 them across their boundary. So a transducer can read bytes from left to right. Its
 state holds the tokens that may still be growing, each with the token before it.
-Each arc emits the one token that ends at its byte, if a token ends there. Which of
-these tokens stand is settled as soon as only one continuation is left, at the latest
-at the end of the word. States and arcs are made when a text first needs them.
+Each arc emits the one token that ends at its byte, if a token ends there. A token
+stands as soon as all continuations that are left go back to it, so only the last few
+are held back, however long the word. States and arcs are made when a text first needs them.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACES = re.compile(r"^\s|\s$| \s|\s ")
 WORDS = regex.compile(r"\s*\S+|\s+")
 MAX_STATES = 300_000
-LOOKAHEAD = 64  # bytes read before looking for settled tokens within a word
+LOOKAHEAD = 64  # bytes held back before looking for settled tokens
 CACHED_WORDS = 400_000
 DECODED_AT_ONCE = 1 << 16
 NEVER = 1 << 60  # a rank above all others
@@ -127,21 +127,36 @@ class Transducer:
         """The token ids of ``content``, in time proportional to its length."""
         if content in self.ranks:
             return [self.ranks[content]]
+        return [token for some in self.emit(content) for token in some]
+
+    def emit(self, content: Iterable[int]) -> Iterator[list[int]]:
+        """The token ids of a stream of bytes, as they are settled."""
         if len(self.states) > self.max_states:
             self._reset()
-        out: list[int] = []
         waiting: list[tuple[int, int]] = []  # the token ending at each byte since the last settled one
-        state = self.start
+        state, look_at = self.start, LOOKAHEAD
         for byte in content:
             try:
                 state, token = state[byte]
             except KeyError:
                 state, token = self._arc(state, byte)
             waiting.append(token)
-            if len(waiting) > LOOKAHEAD and len(state[THREADS]) == 1:
-                out += _settled(waiting)
-                waiting.clear()
-        return out + _settled(waiting)
+            if len(waiting) > look_at:
+                shared = _shared(waiting, state[THREADS])
+                yield _settled(waiting[:shared])
+                del waiting[:shared]
+                look_at = max(LOOKAHEAD, 2 * len(waiting))
+        yield _settled(waiting)
+
+
+def _shared(ending: list[tuple[int, int]], threads: tuple[Thread, ...]) -> int:
+    """The last place up to which the tokens of all threads are the same."""
+    places = {len(ending) - len(part) for _, part in threads}
+    while len(places) > 1:
+        last = max(places)
+        places.remove(last)
+        places.add(last - ending[last - 1][1])
+    return places.pop()
 
 
 def _settled(ending: list[tuple[int, int]]) -> list[int]:

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regwatch.llm.byte_pairs import SPLIT, TextCodec, encode_documents, read_ranks
+from regwatch.llm.byte_pairs import SPLIT, TextCodec, Transducer, encode_documents, read_ranks
 from regwatch.llm.line_rules import judge_documents
 from regwatch.llm.packing import choose_cuts, pack_documents
 from regwatch.llm.shard_tree import Leaf, assign_shards, place, shard_tree
@@ -53,6 +53,26 @@ def test_encoding_equals_tiktoken(docs):
     assert "".join(codec.decode(ids[i : i + 1] for i in range(len(ids)))) == "日本語 😀 é"  # one token at a time
 
 
+def test_tokens_of_a_long_word_are_emitted_as_it_is_read():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = read_ranks(file.read())
+    transducer, wanted = Transducer(ranks), tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for word in ("".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=20_000)), "a" * 20_000, "aab" * 7000, "é" * 5000, "lich" * 4000):
+        read, written, held, ids = 0, 0, 0, []
+
+        def reader():
+            nonlocal read
+            for byte in word.encode():
+                read += 1
+                yield byte
+
+        for some in transducer.emit(reader()):
+            held = max(held, read - written)
+            ids += some
+            written += sum(len(transducer.tokens[i]) for i in some)
+        assert held <= 200 and ids == wanted.encode_ordinary(word)
+
+
 def test_packing_keeps_every_token(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
@@ -157,6 +177,17 @@ def test_url_trees_learn_from_the_rules(spark):
     assert len(found) == 100 and all((row.verdict == "block") == bool(row.page_id % 2) for row in found)
 
 
+def test_url_trees_block_nothing_where_they_prove_wrong(spark):
+    rng = random.Random(9)
+    hosts = {"k.com": "block", "x.com": "allow", "y.com": "block", "z.com": "allow"}  # nothing in these URLs tells the verdict but the host itself
+    rows = [(i, f"http://{rng.choice([*hosts, 'v.com', 'q.com'])}/news/{rng.randrange(10**6)}") for i in range(900)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    rules = [Rule(host, "/", verdict) for host, verdict in hosts.items()]
+    found = judge_urls(pages, rules, train_url_model(pages, rules))
+    assert found.where("rule is null and verdict = 'block'").isEmpty()
+    assert found.where("rule is not null and verdict = 'block'").count() > 200
+
+
 def test_shards_move_only_into_the_new_one(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     rows = assign_shards(many, shard_tree(), shard_tree(added=1)).collect()
