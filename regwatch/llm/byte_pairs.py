@@ -127,7 +127,16 @@ class Transducer:
         """The token ids of ``content``, in time proportional to its length."""
         if content in self.ranks:
             return [self.ranks[content]]
-        return [token for some in self.emit(content) for token in some]
+        if len(content) > LOOKAHEAD:
+            return [token for some in self.emit(content) for token in some]
+        if len(self.states) > self.max_states:
+            self._reset()
+        ending = []
+        state = self.start
+        for byte in content:
+            state, token = state[byte] if byte in state else self._arc(state, byte)
+            ending.append(token)
+        return _settled(ending)
 
     def emit(self, content: Iterable[int]) -> Iterator[list[int]]:
         """The token ids of a stream of bytes, as they are settled."""

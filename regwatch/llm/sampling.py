@@ -1,8 +1,8 @@
 """Bounded samples of labelled texts for fitting classifiers.
 
 The sample of a label holds its ``per_label`` usable texts of smallest hash, or all if it
-has no more. Only keys and hashes are ranked. Each task passes on the first of every
-label, so a label with most of the rows costs no more than a rare one.
+has no more. Only keys and hashes are ranked, and of a label with many texts only those
+whose hash is low enough to be among them, so its ranking is as short as any other's.
 """
 
 from __future__ import annotations
@@ -34,9 +34,12 @@ def labelled_texts(
     """
     known = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).dropna().distinct()
     texts = docs.where(F.length(text) <= max_chars).select(F.col(key).alias("_key"), F.xxhash64(text).alias("_print"), F.col(text).alias("_text"))
-    usable = texts.select("_key", "_print").distinct().join(known, "_key")
-    first = Window.partitionBy("_label").orderBy(F.xxhash64("_key", "_print"), "_key", "_print")
-    picked = usable.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label).drop("_n")
+    usable = texts.select("_key", "_print").distinct().join(known, "_key").withColumn("_hash", F.xxhash64("_key", "_print")).checkpoint()
+    # hashes are even, so twice the expected share of them holds the smallest ones
+    counts = usable.groupBy("_label").agg((F.lit(2.0 * per_label + 100) / F.count("*")).alias("_share"))
+    low = usable.join(counts, "_label").where(F.col("_hash") / 2.0**64 + 0.5 <= F.col("_share"))
+    first = Window.partitionBy("_label").orderBy("_hash", "_key", "_print")
+    picked = low.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label).select("_key", "_print", "_label")
     # per_label keys of each label at most, hence the broadcast
     rows = (
         texts.join(F.broadcast(picked), ["_key", "_print"])
