@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regwatch.llm.batches import text_slices
-from regwatch.llm.word_windows import joint_codes, mixed, spans, window_codes
+from regwatch.llm.word_windows import STEP, joint_codes, mixed, spans, window_codes
 from regwatch.session import remove_work, work_path
 
 SLICE_BYTES = 4_000_000
@@ -53,7 +53,8 @@ def _count(lang: str, text: bytes, cells: np.ndarray, scan: int, shards: int, lo
     """Counts of the words, in the first cycle, and of the active phrases of a text in one language."""
     data = np.frombuffer(text, np.uint8)
     starts, ends, codes = spans(data, _OUTSIDE)
-    codes = mixed(codes ^ spans(np.frombuffer(lang.encode(), np.uint8), np.zeros(256, bool))[2].sum())
+    own = spans(np.frombuffer(lang.encode(), np.uint8), np.zeros(256, bool))[2]
+    codes = mixed(codes ^ mixed(own + STEP).sum())  # mixed once more, so that a word named like a language isn't taken for it
     if scan <= shards:
         found, first, n = np.unique(codes, return_index=True, return_counts=True)
         yield _counted(_keys([found]), np.zeros(len(found)), n, lang, [text[a:b] for a, b in zip(starts[first], ends[first], strict=True)])

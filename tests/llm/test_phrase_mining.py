@@ -54,6 +54,12 @@ def test_equals_counts_of_all_runs(spark, shards, longest):
     assert found == brute_force(docs, 10, longest, 150)
 
 
+def test_words_named_like_languages(spark):
+    docs = [(i, lang, "en de. de en. de de. en en. x en de") for i in range(12) for lang in ("en", "de")]
+    frame = spark.createDataFrame(docs, "doc_id long, lang string, text string")
+    assert sorted(tuple(row) for row in mine_phrases(frame).collect()) == brute_force(docs, 10, 3, 2000)
+
+
 def test_no_rows(spark):
     assert mine_phrases(spark.createDataFrame([], "doc_id long, lang string, text string")).count() == 0
 
