@@ -80,10 +80,11 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def _ingest(batch: DataFrame, number: int, tables: StreamTables) -> bool:
     """Add the batch's new records to the clean table; false if it has no records at all."""
-    keyed = keyed_clean_register(batch).select("*", _bucket()).checkpoint(eager=True)
-    buckets = _buckets_of(keyed)
+    fresh = keyed_clean_register(batch).select("*", _bucket())
+    buckets = _buckets_of(batch)
     held = _read_or_empty(batch.sparkSession, tables.clean, CLEAN_DDL).where(F.col("bucket").isin(buckets) & (F.col("batch") != number))
-    fresh = keyed.join(held.select("upload_id", "record_key"), ["upload_id", "record_key"], "left_anti")
+    if not held.isEmpty():  # a first batch has nothing to be compared with
+        fresh = fresh.join(held.select("upload_id", "record_key"), ["upload_id", "record_key"], "left_anti")
     if buckets:
         _overwrite_partitions(fresh.withColumn("batch", F.lit(number).cast("long")), tables.clean, ("bucket", "batch"))
     return bool(buckets)
