@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regwatch.operators.cleaning import clean_columns, record_key
-from regwatch.plans.publish import CLEAN_REGISTER_DDL, _overwrite_partitions, _read_or_empty
+from regwatch.plans.publish import CLEAN_REGISTER_DDL, _read_or_empty
 from regwatch.schema import RECORD_KEY_COLUMNS
 
 RUNS_DDL = "through date"
@@ -37,9 +37,12 @@ def publish_deliveries(spark: SparkSession, raw: DataFrame, target: str, through
     if through is not None and (last is None or through > last):
         new = landed.where((F.col("_day") <= through) & (F.lit(last).isNull() | (F.col("_day") > F.lit(last))))
         first = new.groupBy(*RECORD_KEY_COLUMNS).agg(F.min("_day").alias("published_on")).withColumn("record_key", record_key())
-        held = _read_or_empty(spark, f"{target}/records", RECORDS_DDL).where(F.col("through") <= F.lit(last)).select("upload_id", "record_key")
-        fresh = clean_columns(first.join(held, ["upload_id", "record_key"], "left_anti"), "record_key", "published_on")
-        _overwrite_partitions(fresh.withColumn("through", F.lit(through)), f"{target}/records", ("through",))
+        if last is not None:  # before the first run nothing is held that records would have to be compared with
+            held = _read_or_empty(spark, f"{target}/records", RECORDS_DDL).where(F.col("through") <= F.lit(last)).select("upload_id", "record_key")
+            first = first.join(held, ["upload_id", "record_key"], "left_anti")
+        fresh = clean_columns(first, "record_key", "published_on").withColumn("through", F.lit(through))
+        # all records go to one folder, so they are written where they are, without another shuffle
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("through").parquet(f"{target}/records")
         spark.createDataFrame([(through,)], RUNS_DDL).coalesce(1).write.mode("append").parquet(f"{target}/_runs")
     return publication_log(_read_or_empty(spark, f"{target}/records", RECORDS_DDL))
 
