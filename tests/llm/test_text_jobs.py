@@ -177,6 +177,13 @@ def test_url_trees_learn_from_the_rules(spark):
     assert len(found) == 100 and all((row.verdict == "block") == bool(row.page_id % 2) for row in found)
 
 
+def test_url_trees_learn_from_every_ruled_url(spark):
+    hosts = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'bad', 'good') as kind")
+    pages = hosts.selectExpr("id as page_id", "concat('http://h', id, '.', kind, '.org/', id) as url")
+    model = train_url_model(pages.union(pages), [Rule("bad.org", "/", "block"), Rule("good.org", "/", "allow")], trees=1, folds=1)
+    assert model.prior == pytest.approx(1 / 3, abs=1e-9)  # their true share, copies counted once
+
+
 def test_url_trees_block_nothing_where_they_prove_wrong(spark):
     rng = random.Random(9)
     hosts = {"k.com": "block", "x.com": "allow", "y.com": "block", "z.com": "allow"}  # nothing in these URLs tells the verdict but the host itself
