@@ -57,6 +57,17 @@ def snapshots(df: DataFrame) -> DataFrame:
     return settled.unionByName(mixed)
 
 
+def counted_snapshots(counts: DataFrame) -> DataFrame:
+    """``snapshots`` found from the number of ``records`` per upload, unit and day alone."""
+
+    def most(column: str, order: Column) -> DataFrame:
+        held = counts.where(F.col(column).isNotNull()).groupBy("upload_id", column).agg(F.sum("records").alias("_n"))
+        return held.groupBy("upload_id").agg(F.max_by(column, F.struct("_n", order)).alias(column))
+
+    uploads = counts.select("upload_id").distinct()
+    return uploads.join(most("unit_id", -F.col("unit_id")), "upload_id", "left").join(most("as_of", F.col("as_of")), "upload_id", "left")
+
+
 def snapshot_sequence(df: DataFrame) -> DataFrame:
     """Snapshots numbered 1..n per unit by (as_of, upload_id), with their neighbours.
 
@@ -87,11 +98,11 @@ def latest_snapshots(df: DataFrame) -> DataFrame:
 def filed_under_snapshot(records: DataFrame, latest: DataFrame) -> DataFrame:
     """Records of the snapshots in ``latest``, all carrying their snapshot's unit and day.
 
-    ``latest`` has one row per unit; AQE broadcasts it when its measured size is
-    small and falls back to a shuffle join otherwise.
+    ``latest`` has one short row per unit. It is broadcast, so that records of other
+    snapshots are left out where they are read and never shuffled.
     """
     filed = latest.select("upload_id", F.col("unit_id").alias("_unit"), F.col("as_of").alias("_day"))
-    found = records.join(filed, "upload_id")
+    found = records.join(F.broadcast(filed), "upload_id")
     return found.withColumns({"unit_id": F.col("_unit"), "as_of": F.col("_day")}).drop("_unit", "_day")
 
 

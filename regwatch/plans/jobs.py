@@ -10,6 +10,7 @@ the operators directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import datetime as _dt
 
@@ -67,10 +68,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of each unit's latest snapshot. Other uploads' rows are left out before the record distinct."""
+    """Records of each unit's latest snapshot. Other uploads' rows are left out as they are read, before the record distinct."""
     raw = _raw(spark, tables_dir)
     latest = current.latest_snapshots(cleaning.clean_register(raw))
-    records = cleaning.clean_register(raw.join(latest.select("upload_id"), "upload_id", "left_semi"))
+    records = cleaning.clean_register(raw.join(F.broadcast(latest.select("upload_id")), "upload_id", "left_semi"))
     return current.filed_under_snapshot(records, latest).select(*CLEAN_REGISTER_COLUMNS)
 
 

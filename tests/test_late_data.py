@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from regwatch.functions import coerce_days_left
 from regwatch.functions.text import division_norm
 from regwatch.operators.cleaning import clean_register
-from regwatch.plans import jobs, publish
+from regwatch.plans import deliveries, jobs, publish
 from regwatch.schema import RAW_REGISTER_SCHEMA
 from regwatch.sources import sinks, tables
 from regwatch.sources.register_csv import _width, read_register_csv, read_trend_csv
@@ -195,3 +195,35 @@ def test_current_register_filters_before_its_distinct(spark, small_dir):
     lines = plan.splitlines()
     # the outermost aggregate over all record fields stands above the semi-join
     assert next(i for i, line in enumerate(lines) if "Aggregate" in line) < next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+
+
+def test_current_register_leaves_other_snapshots_out_unshuffled(spark, small_dir):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with tables of any size
+    try:
+        plan = jobs.row_severity(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert all("BroadcastHashJoin" in line for line in plan.splitlines() if "Join" in line and "LeftSemi" in line)
+
+
+def test_headers_are_searched_once_per_file(spark, scratch):
+    with open(os.path.join(scratch, "register.csv"), "w", encoding="utf-8") as file:
+        file.write("Nomor Prosedur,Keterangan\nWB-AAA-PS-01,Berlaku\n")
+    plan = read_register_csv(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" in plan and "array_position" not in plan[: plan.index("Join")]
+
+
+def test_first_batches_are_stored_without_comparing_or_copying(spark, scratch, monkeypatch):
+    batch = _raw(spark, [(1, 1, dt.date(2024, 3, 1), f"WB-AAA-PS-0{i}") for i in (1, 1, 2)])
+
+    def refuse(*_args, **_more):
+        raise AssertionError("records are moved needlessly")
+
+    monkeypatch.setattr(type(batch), "join", refuse)
+    monkeypatch.setattr(type(batch), "checkpoint", refuse)
+    kept = register_stream.StreamTables(f"{scratch}/stream")
+    assert register_stream._ingest(batch, 0, kept)
+    assert register_stream.streamed_clean_register(spark, kept).count() == 2
+    assert [row.added for row in deliveries.publish_deliveries(spark, batch, f"{scratch}/log").collect()] == [2]
