@@ -56,3 +56,9 @@ def test_uniform_uploads_need_no_mode(spark, small_dir):
     clean = cleaning.clean_register(tables.read_register_rows(spark, small_dir))
     want = {r["upload_id"]: (r["unit_id"], r["as_of"]) for r in clean.select("upload_id", "unit_id", "as_of").distinct().collect()}
     assert _got(clean) == want
+
+
+def test_counts_alone_identify_snapshots(odd_clean, expected):
+    counts = odd_clean.groupBy("upload_id", "unit_id", "as_of").agg(F.count("*").alias("records"))
+    found = {r["upload_id"]: (r["unit_id"], r["as_of"]) for r in current.counted_snapshots(counts).collect()}
+    assert found == {upload: place for upload, place in expected.items() if upload is not None}
