@@ -1,28 +1,27 @@
 """Expiry notices issued once each, from register records as they stream in.
 
 A notice is due when a valid document first comes within the warning window of its
-review date, and again when it comes within the critical one. The stream keeps a
-state for every unit, document, review date and tier, so snapshots that list the document again
-issue nothing, however much later they arrive. State and written notices are committed together by the
-stream's checkpoint: after a stop, no notice is lost or repeated, and those written never change.
+review date, and again when it comes within the critical one. Every batch adds the notices that
+the table doesn't hold yet, so snapshots that list the document again
+issue nothing, however much later they arrive. A batch writes a folder of its own and the stream's
+checkpoint records finished batches: after a stop, no notice is lost or repeated, and those of
+finished batches never change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from regwatch.functions.classes import VALID
 from regwatch.operators.cleaning import clean_columns
 from regwatch.operators.expiry import alert_tier
+from regwatch.plans.publish import _read_or_empty
 from regwatch.streaming.register_stream import read_raw_stream
 
 NOTICE_KEY = ["unit_id", "doc_code", "review_date", "tier"]
 NOTICE_COLUMNS = "unit_id long, doc_code string, review_date date, tier string, notified_at timestamp, upload_id long"
+NOTICE_DDL = f"{NOTICE_COLUMNS}, batch long"
 
 
 def notice_calls(raw: DataFrame, warn: int = 90, crit: int = 30) -> DataFrame:
@@ -31,24 +30,21 @@ def notice_calls(raw: DataFrame, warn: int = 90, crit: int = 30) -> DataFrame:
     return due.select("unit_id", "doc_code", "review_date", alert_tier(crit).alias("tier"), F.col("loaded_at").alias("notified_at"), "upload_id")
 
 
-def _first_calls(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-    """The earliest call for each notice, ties to the smallest upload."""
-    best = None
-    for frame in frames:
-        known = frame if best is None else pd.concat([best, frame])
-        best = known.sort_values(["notified_at", "upload_id"], kind="stable").drop_duplicates(NOTICE_KEY)
-    return best
-
-
-def _combine(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield _first_calls([frame])
+def first_calls(calls: DataFrame) -> DataFrame:
+    """The earliest call for each notice, ties to the smallest upload; a missing time or upload comes last."""
+    order = [F.col("notified_at").isNull(), F.col("notified_at"), F.col("upload_id").isNull(), F.col("upload_id")]
+    first = F.min(F.struct(*[value.alias(f"_{i}") for i, value in enumerate(order)])).alias("_first")
+    return calls.groupBy(*NOTICE_KEY).agg(first).select(*NOTICE_KEY, F.col("_first._1").alias("notified_at"), F.col("_first._3").alias("upload_id"))
 
 
-def _issue(_key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if not state.exists:
-        state.update((True,))
-        yield _first_calls(frames)
+def _issue(calls: DataFrame, number: int, folder: str) -> None:
+    """Write the batch's new notices to its own folder. A batch that is run again after a stop writes the same ones."""
+    issued = first_calls(calls)
+    held = _read_or_empty(calls.sparkSession, folder, NOTICE_DDL).where(F.col("batch") != number)
+    if not held.isEmpty():  # a first batch has nothing to be compared with
+        held = held.select(*[F.col(name).alias(f"_{name}") for name in NOTICE_KEY])
+        issued = issued.join(held, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in NOTICE_KEY], "left_anti")
+    issued.write.mode("overwrite").parquet(f"{folder}/batch={number}")
 
 
 def stream_notices(spark: SparkSession, source: str, root: str, warn: int = 90, crit: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,9 +54,8 @@ def stream_notices(spark: SparkSession, source: str, root: str, warn: int = 90,
     the order doesn't matter. Repeated calls are reduced to one before the shuffle, so a
     record delivered over and over doesn't burden one task.
     """
-    calls = notice_calls(read_raw_stream(spark, source, max_files_per_trigger), warn, crit).mapInPandas(_combine, NOTICE_COLUMNS)
-    issued = calls.groupBy(*NOTICE_KEY).applyInPandasWithState(_issue, NOTICE_COLUMNS, "issued boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = issued.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{root}/_checkpoint")
-    query = writer.trigger(availableNow=True).start(f"{root}/notices")
-    query.awaitTermination()
-    return spark.read.schema(NOTICE_COLUMNS).parquet(f"{root}/notices")
+    folder = f"{root}/notices"
+    calls = notice_calls(read_raw_stream(spark, source, max_files_per_trigger), warn, crit)
+    writer = calls.writeStream.foreachBatch(lambda batch, number: _issue(batch, number, folder)).option("checkpointLocation", f"{root}/_checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return _read_or_empty(spark, folder, NOTICE_DDL).drop("batch")

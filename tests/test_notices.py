@@ -9,7 +9,7 @@ import random
 import shutil
 
 from regwatch.schema import RAW_REGISTER_SCHEMA
-from regwatch.streaming.notices import stream_notices
+from regwatch.streaming.notices import _issue, notice_calls, stream_notices
 
 REVIEWS = {"31/12/2026": dt.date(2026, 12, 31), "30/06/2027": dt.date(2027, 6, 30), "TBD": None}
 
@@ -37,8 +37,8 @@ def _expected(rows):
 
 
 def _files(folder):
-    names = [f for f in os.listdir(folder) if f.endswith(".parquet")]
-    return {name: hashlib.sha256(open(os.path.join(folder, name), "rb").read()).hexdigest() for name in names}
+    paths = [os.path.join(held, f) for held, _, files in os.walk(folder) for f in files if f.endswith(".parquet")]
+    return {path: hashlib.sha256(open(path, "rb").read()).hexdigest() for path in paths}
 
 
 def test_each_notice_is_issued_once_whatever_the_batches(spark, scratch):
@@ -58,7 +58,7 @@ def test_each_notice_is_issued_once_whatever_the_batches(spark, scratch):
             _land(spark, source, f"f{i}", rng.sample(rows[i * size : (i + 1) * size], size))
             table = stream_notices(spark, source, root)
             now = _files(f"{root}/notices")
-            assert written.items() <= now.items()  # what is written never changes
+            assert now and written.items() <= now.items()  # what is written never changes
             written = now
         assert sorted((tuple(row) for row in table.collect()), key=key) == sorted(expected, key=key)
     assert len(expected) > 20
@@ -74,3 +74,12 @@ def test_late_and_repeated_deliveries(spark, scratch):
     for _ in range(2):
         found = sorted((str(r.doc_code), r.tier, r.upload_id) for r in stream_notices(spark, source, root).collect())
         assert found == [("None", "critical", 4), ("WB-AAA-PS-1", "critical", 4), ("WB-AAA-PS-1", "due_soon", 1)]
+
+
+def test_a_batch_that_is_run_again_issues_the_same_notices(spark, scratch):
+    first = [_record(2, 1, f"WB-AAA-PS-{i}", "31/12/2026", "60", 1) for i in range(5)]
+    later = [_record(3, 1, f"WB-AAA-PS-{i}", "31/12/2026", "59", 9) for i in range(3, 8)]
+    for number, rows in ((0, first), (1, later), (1, later)):
+        _issue(notice_calls(spark.createDataFrame(rows, RAW_REGISTER_SCHEMA)), number, f"{scratch}/notices")
+    found = sorted((r.doc_code, r.upload_id) for r in spark.read.parquet(f"{scratch}/notices").collect())
+    assert found == [(f"WB-AAA-PS-{i}", 2 if i < 5 else 3) for i in range(8)]
