@@ -69,8 +69,17 @@ def with_text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("base_failed", failed).drop("_words", "_hashes", "_windows", "_places", "_lines")
 
 
+def _host(host: str) -> Column:
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
+
+
+def _row(key: str, host: str, text: str) -> Column:
+    """A document's hash. Keys may be repeated, so its host and text count too."""
+    return F.xxhash64(F.col(key), _host(host), F.coalesce(F.col(text), F.lit("")))
+
+
 def host_lines(docs: DataFrame, key: str, host: str, text: str) -> DataFrame:
-    """Every line with a word: its document, host and place, the hashes of document text and line, and its words.
+    """Every line with a word: its document's hash, host and text hash, its place, its hash within the host, and its words.
 
     Lines are compared in lower case, with digits as zeros and white space collapsed.
     """
@@ -79,13 +88,18 @@ def host_lines(docs: DataFrame, key: str, host: str, text: str) -> DataFrame:
     plain = F.translate(F.lower(content), "123456789" + blanks, "0" * 9 + " " * len(blanks))
     line_words = F.transform(F.split(plain, "\n"), lambda line: F.filter(F.split(line, " "), lambda word: word != ""))
     return docs.select(
-        F.col(key).alias("_key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"),
-        F.xxhash64(content).alias("_text"), F.posexplode(line_words).alias("_place", "_words"),
+        _row(key, host, text).alias("_row"), _host(host).alias("_host"), F.xxhash64(content).alias("_text"), F.posexplode(line_words).alias("_place", "_words"),
     ).where(F.size("_words") > 0).select(
-        "_key", "_host", "_text", "_place", F.xxhash64("_words").alias("_line"), F.size("_words").alias("_n")
+        "_row", "_host", "_text", "_place", F.xxhash64("_host", "_words").alias("_line"), F.size("_words").alias("_n")
     )
 
 
+def without_lines(text: Column, lines: str, places: str) -> Column:
+    """The text without the lines at ``places``; ``lines`` names the column of its lines."""
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+    return F.when(F.col(places).isNull(), text).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+
+
 def judge_documents(
     docs: DataFrame,
     key: str = "doc_id",
@@ -104,28 +118,29 @@ def judge_documents(
     is kept if it passes the text rules and at least ``min_left`` of its words are
     left without common lines. Adds the columns of ``with_text_rules``,
     ``n_common_words`` and ``kept``, replacing input columns of these names, and
-    drops the text. A null host counts as the empty host.
+    takes the common lines out of the text. A null host counts as the empty host.
     """
     kept = [name for name in kept_columns(docs, ADDED) if name != text]
     lines = host_lines(docs, key, host, text)
     counted = lines.groupBy("_host", "_line", "_n").agg(F.count_distinct("_text").alias("_documents")).where(F.col("_documents") > min_documents)
-    hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host")).agg(
+    hosts = docs.groupBy(_host(host).alias("_host")).agg(
         F.count_distinct(F.xxhash64(F.coalesce(F.col(text), F.lit("")))).alias("_all")
     )
     widespread = (F.col("_n") >= long_line) | (F.col("_documents") > host_share * F.col("_all"))
-    common = counted.join(hosts, "_host").where(widespread).select("_host", "_line")
-    # a row that is there twice has its lines twice
-    found = lines.join(common, ["_host", "_line"]).dropDuplicates(["_key", "_host", "_text", "_place"])
-    removed = found.groupBy("_key", "_host", "_text").agg(F.sum("_n").alias("n_common_words"))
+    common = counted.join(hosts, "_host").where(widespread).select("_line")
+    # a row that is there twice has its lines twice, hence the set
+    found = lines.select("_row", "_line", "_place", "_n").join(common, "_line")
+    removed = found.groupBy("_row").agg(F.collect_set(F.struct("_place", "_n")).alias("_found")).select(
+        "_row", F.col("_found._place").alias("_places"), F.aggregate("_found._n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_common_words")
+    )
     carried = docs.select(
-        F.struct(*[F.col(f"`{name}`") for name in kept]).alias("_kept"), F.col(key).alias("_key"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"), F.col(text).alias("_content"),
+        F.struct(*[F.col(f"`{name}`") for name in kept]).alias("_kept"), _row(key, host, text).alias("_row"), F.col(text).alias("_content"),
     )
-    judged = with_text_rules(carried, "_content").withColumn("_text", F.xxhash64(F.coalesce("_content", F.lit("")))).drop("_content")
-    same = [judged["_key"].eqNullSafe(removed["_key"]), judged["_text"] == removed["_text"], judged["_host"] == removed["_host"]]
+    judged = with_text_rules(carried, "_content")
     left = F.col("n_words") - F.coalesce("n_common_words", F.lit(0)) >= min_left * F.col("n_words")
-    return judged.join(removed, same, "left").select(
-        *[F.col("_kept")[name].alias(name) for name in kept],
+    cut = judged.join(removed, "_row", "left").withColumn("_rows", F.when(F.col("_places").isNotNull(), F.split("_content", "\n")))
+    return cut.select(
+        *[F.col("_kept")[name].alias(name) for name in kept], without_lines(F.col("_content"), "_rows", "_places").alias(text),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce("n_common_words", F.lit(0)).alias("n_common_words"), (~F.col("base_failed") & left).alias("kept"),
     )

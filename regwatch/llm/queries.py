@@ -87,8 +87,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word and line counts of every document, and whether the rules keep it."""
-    return judge_documents(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).drop("source")
+    """Word and line counts of every document, whether the rules keep it, and the checksum of its text without common lines."""
+    judged = judge_documents(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    return judged.withColumn("left_crc32", F.crc32(F.coalesce("text", F.lit("")))).drop("source", "text")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,6 +148,17 @@ def test_common_lines_beside_copies_and_on_a_large_host(spark):
     assert all(found[4000 + i].n_common_words == 0 for i in range(30))
 
 
+def test_common_lines_are_taken_out_of_the_text(spark):
+    rng = random.Random(12)
+    own = lambda n: " ".join(str(rng.random()).replace("0.", "w") for _ in range(n))
+    menu, texts = own(9), {i: (own(30), own(30)) for i in range(30)}
+    rows = [(i, "a", f"{menu}\n{first}\n\n {menu.upper()}\n{second}") for i, (first, second) in texts.items()]
+    rows += [(100, "a", menu), (101, "a", None), (102, "b", f"{menu}\nrest"), (0, *rows[0][1:])]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    expected = {i: f"{first}\n\n{second}" for i, (first, second) in texts.items()} | {100: "", 101: None, 102: f"{menu}\nrest"}
+    assert len(found) == len(rows) and {row.doc_id: row.text for row in found} == expected
+
+
 def test_url_verdicts(spark):
     rules = [Rule("org", "/", "allow"), Rule("bad.org", "/x/", "block"), Rule("com", "/de/", "block")]
     urls = [
