@@ -26,6 +26,7 @@ LEXICAL = [
 FEATURES = [*LEXICAL, "suffix_share", "suffix_blocked"]
 SCORES = (0.7, 0.8, 0.9, 0.95)  # from which blocking is tried
 NEVER = 1.01
+ROWS_PER_TASK = 20_000  # training passes over the URLs hundreds of times, so a task should have some to read
 
 
 @dataclass(frozen=True)
@@ -122,6 +123,7 @@ def train_url_model(
     labelled = with_rules(pages.select(F.col(url).alias("url")).distinct(), rules).where("_ruled is not null")
     chosen = with_lexical_features(labelled).select("host", "rule", (F.col("_ruled") == "block").cast("double").alias("label"), *LEXICAL)
     chosen = chosen.checkpoint()
+    chosen = chosen.coalesce(chosen.count() // ROWS_PER_TASK + 1)
     model = _fit(chosen, trees)
     if model.trees is None:
         return model
