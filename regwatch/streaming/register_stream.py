@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regwatch.functions.classes import EXPIRED, VALID
-from regwatch.operators.cleaning import keyed_clean_register
+from regwatch.operators.cleaning import clean_columns, record_key
 from regwatch.plans.publish import CLEAN_REGISTER_DDL, _overwrite_partitions, _read_or_empty, read_current, replace_current_registers
-from regwatch.schema import CLEAN_REGISTER_COLUMNS, RAW_REGISTER_SCHEMA
+from regwatch.schema import CLEAN_REGISTER_COLUMNS, RAW_REGISTER_SCHEMA, RECORD_KEY_COLUMNS
 
 BUCKETS = 64  # folders that the clean table's uploads are dealt into
+SHARES = 16  # parts of a bucket that are handled apart, so that a large upload isn't one task's work
 CLEAN_DDL = f"{CLEAN_REGISTER_DDL}, record_key string, bucket int, batch bigint"
 COUNTS_DDL = "upload_id bigint, unit_id bigint, as_of date, records bigint, valid bigint, expired bigint, due_90 bigint, batch bigint"
 
@@ -78,15 +79,25 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+def _distinct_by_bucket(batch: DataFrame) -> DataFrame:
+    """The batch's distinct records with their ``bucket``, each share of a bucket in one task.
+
+    Rows are shuffled once, as they came: the records can then be written where their repeats were dropped.
+    """
+    share = F.pmod(F.xxhash64(*RECORD_KEY_COLUMNS), F.lit(SHARES)).alias("_share")
+    return batch.select(*RECORD_KEY_COLUMNS, _bucket(), share).repartition("bucket", "_share").distinct()
+
+
 def _ingest(batch: DataFrame, number: int, tables: StreamTables) -> bool:
     """Add the batch's new records to the clean table; false if it has no records at all."""
-    fresh = keyed_clean_register(batch).select("*", _bucket())
+    fresh = clean_columns(_distinct_by_bucket(batch).withColumn("record_key", record_key()), "record_key", "bucket")
     buckets = _buckets_of(batch)
     held = _read_or_empty(batch.sparkSession, tables.clean, CLEAN_DDL).where(F.col("bucket").isin(buckets) & (F.col("batch") != number))
-    if not held.isEmpty():  # a first batch has nothing to be compared with
+    first = held.isEmpty()
+    if not first:  # a first batch has nothing to be compared with
         fresh = fresh.join(held.select("upload_id", "record_key"), ["upload_id", "record_key"], "left_anti")
     if buckets:
-        _overwrite_partitions(fresh.withColumn("batch", F.lit(number).cast("long")), tables.clean, ("bucket", "batch"))
+        _overwrite_partitions(fresh.withColumn("batch", F.lit(number).cast("long")), tables.clean, ("bucket", "batch"), gathered=first)
     return bool(buckets)
 
 

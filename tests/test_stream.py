@@ -64,3 +64,13 @@ def test_stream_survives_redelivery_and_late_snapshots(spark, scratch):
     # Running again with nothing new changes nothing.
     tables = _run(spark, source, root)
     assert rs.streamed_clean_register(spark, tables).count() == 6
+
+
+def test_new_records_are_shuffled_once_before_they_are_written(spark):
+    landed = dt.datetime(2026, 3, 1, 9)
+    rows = _rows(1, 7, dt.date(2026, 3, 1), landed, ["WB-AAA-PS-01", "WB-AAA-PS-02", None])
+    again = [r[:3] + (landed + dt.timedelta(days=3),) + r[4:] for r in rows]
+    records = rs._distinct_by_bucket(spark.createDataFrame(rows + again, RAW_REGISTER_SCHEMA))
+    assert sorted(r["row_no"] for r in records.collect()) == ["1", "2", "3"]
+    assert records._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 1
+    assert records._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
