@@ -34,7 +34,7 @@ from regwatch.operators import (
     workbook,
 )
 from regwatch.plans import dashboard, deliveries, publish, refresh
-from regwatch.schema import CLEAN_REGISTER_COLUMNS
+from regwatch.schema import CLEAN_REGISTER_COLUMNS, RECORD_KEY_COLUMNS
 from regwatch.session import work_path
 from regwatch.sources import sinks, tables
 from regwatch.streaming import notices, register_stream
@@ -79,8 +79,11 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean register of all CSV snapshots."""
-    return _clean(spark, tables_dir)
+    """The clean register of all CSV snapshots.
+
+    Equal rows are brought together first. Comparing them where they are read as well would hold every record twice there.
+    """
+    return cleaning.clean_register(_raw(spark, tables_dir).repartition(*RECORD_KEY_COLUMNS))
 
 
 def register_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
