@@ -7,6 +7,8 @@ record delivered more than once (same fields, later arrival time).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,14 +99,26 @@ def record_key() -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in RECORD_KEY_COLUMNS])), 256)
 
 
-def clean_register(raw: DataFrame) -> DataFrame:
+# Raw fields of the clean columns that have another name there.
+READ_FROM = {"days_left": "days_left_text", "effective_date": "effective_text", "review_date": "review_text"}
+
+
+def clean_register(raw: DataFrame, columns: Collection[str] = CLEAN_REGISTER_COLUMNS) -> DataFrame:
     """The clean register: one typed, trimmed row per distinct raw record.
 
     ``raw`` has the raw register columns (``register_rows``). Null category
     becomes ``Tidak Dikategorikan`` and null division ``Tidak Diketahui``
     before trimming, so an all-blank value ends as ``''``.
+
+    With fewer ``columns``, records are told apart by a 128-bit digest of all their
+    fields, and the fields that no column needs are neither held nor shuffled.
     """
-    return clean_columns(distinct_records(raw))
+    if set(columns) == set(CLEAN_REGISTER_COLUMNS):
+        return clean_columns(distinct_records(raw)).select(*columns)
+    fields = dict.fromkeys(READ_FROM.get(c, c) for c in columns)
+    digest = F.substring(F.unhex(record_key()), 1, 16).alias("_record")
+    cleaned = dict(zip(CLEAN_REGISTER_COLUMNS, _clean_exprs(), strict=True))
+    return raw.select(*fields, digest).distinct().select(*[cleaned[c] for c in columns])
 
 
 def _blank(c: Column) -> Column:

@@ -334,20 +334,18 @@ def expiry_calendar_wide(clean: DataFrame, first_month: str = "2015-01", last_mo
     Columns are the months observed from ``first_month`` to ``last_month``, in order, so mistyped
     years add none; reviews in any other month are counted under ``other_months``. A cell is 0 when
     the snapshot has no review in that month for the label. The month list is
-    collected first; the pivot then runs over the sparse counts and fills the gaps
-    with 0, so the zero-filled long grid is never built.
+    collected first. Each snapshot and label carries its counts as a map of months until
+    the row is written, so no wide row is grouped or shuffled.
     """
     counts = _dated_counts(clean)
     listed = F.col("month").between(first_month, last_month)
     months = [r["month"] for r in counts.where(listed).select("month").distinct().orderBy("month").collect()]
-    wide = (
-        counts.withColumn("month", F.when(listed, F.col("month")).otherwise("other_months"))
-        .join(snapshots(clean), "upload_id")
-        .groupBy(*SNAPSHOT, "label")
-        .pivot("month", [*months, "other_months"])
-        .agg(F.sum("n"))
+    per_label = counts.groupBy("upload_id", "label").agg(
+        F.map_from_entries(F.collect_list(F.when(listed, F.struct("month", "n")))).alias("_by_month"),
+        F.coalesce(F.sum(F.when(~listed, F.col("n"))), F.lit(0).cast("long")).alias("other_months"),
     )
-    return wide.fillna(0, subset=[*months, "other_months"])
+    cells = [F.coalesce(F.try_element_at("_by_month", F.lit(m)), F.lit(0).cast("long")).alias(m) for m in months]
+    return per_label.join(snapshots(clean), "upload_id").select(*SNAPSHOT, "label", *cells, "other_months")
 
 
 def days_left_histogram(clean: DataFrame, bins: int = 20) -> DataFrame:

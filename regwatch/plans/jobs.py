@@ -67,6 +67,11 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_register(_raw(spark, tables_dir))
 
 
+def _figures(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The clean register with each record's snapshot and ``columns`` only, for reports that count records."""
+    return cleaning.clean_register(_raw(spark, tables_dir), ("upload_id", "unit_id", "as_of", *columns))
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of each unit's latest snapshot. Other uploads' rows are left out as they are read, before the record distinct."""
     raw = _raw(spark, tables_dir)
@@ -181,12 +186,12 @@ def days_left_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expiry_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated documents per short label and review month per snapshot, zero-filled over observed pairs."""
-    return summaries.expiry_calendar(_clean(spark, tables_dir))
+    return summaries.expiry_calendar(_figures(spark, tables_dir, "division", "status", "review_date"))
 
 
 def expiry_calendar_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expiry calendar with one column per observed review month."""
-    return summaries.expiry_calendar_wide(_clean(spark, tables_dir))
+    return summaries.expiry_calendar_wide(_figures(spark, tables_dir, "division", "status", "review_date"))
 
 
 def days_left_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,3 +32,18 @@ def test_register_rows_are_not_gathered_before_they_are_shuffled(spark, tables_d
     register = jobs.register_clean(spark, tables_dir)
     assert register.count() == 3
     assert "HashAggregate" not in _plan(register).rsplit("Exchange", 1)[1]
+
+
+def test_records_are_told_apart_by_fields_that_are_left_out(spark, tables_dir):
+    raw = spark.read.parquet(f"{tables_dir}/register_rows.parquet")
+    columns = ("upload_id", "status", "review_date")
+    few, all_ = cleaning.clean_register(raw, columns), cleaning.clean_register(raw).select(*columns)
+    assert few.count() == 3
+    assert sorted(few.collect()) == sorted(all_.collect())
+
+
+def test_wide_calendar_groups_no_wide_rows(spark, tables_dir):
+    wide = jobs.expiry_calendar_wide(spark, tables_dir)
+    assert "pivotfirst" not in _plan(wide)
+    row = wide.first().asDict()
+    assert (row["2026-12"], row["other_months"]) == (2, 1)
