@@ -108,7 +108,7 @@ def category_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes listed more than once in one snapshot."""
-    return cleaning.duplicate_codes(_clean(spark, tables_dir))
+    return cleaning.duplicate_codes(_figures(spark, tables_dir, "row_no", "doc_code", "doc_name"))
 
 
 # Snapshot figures ------------------------------------------------------------
@@ -391,12 +391,12 @@ def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def snapshot_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening, added, removed, renewed, newly expired and closing documents per snapshot pair."""
-    return history.snapshot_bridge(_clean(spark, tables_dir))
+    return history.snapshot_bridge(_figures(spark, tables_dir, "doc_code", "doc_name", "revision", "status"))
 
 
 def document_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changed per document between consecutive snapshots of its unit."""
-    return history.document_changes(_clean(spark, tables_dir))
+    return history.document_changes(_figures(spark, tables_dir, "doc_code", "doc_name", "revision", "status"))
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,7 +406,7 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lapse_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive snapshots in which a document stayed expired, and when it was renewed."""
-    return history.lapse_episodes(_clean(spark, tables_dir))
+    return history.lapse_episodes(_figures(spark, tables_dir, "doc_code", "doc_name", "revision", "status"))
 
 
 def division_compliance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def register_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def renewal_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late renewals land per unit and division: count, late ones, median and most days."""
-    return lifecycle.renewal_lead_time(_clean(spark, tables_dir))
+    return lifecycle.renewal_lead_time(_figures(spark, tables_dir, "doc_code", "revision", "division", "review_date"))
 
 
 def days_left_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,7 +455,7 @@ def renewal_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     The risks of all valid documents in the current registers are written to a new
     folder under the shared checkpoint folder.
     """
-    cases = risks.renewal_cases(_clean(spark, tables_dir)).checkpoint()
+    cases = risks.renewal_cases(_figures(spark, tables_dir, "doc_code", "review_date")).checkpoint()
     model = risks.RenewalRiskModel(cases, RISK_CUTOFF)
     risks.current_risks(_current(spark, tables_dir), cases, model).write.parquet(work_path(spark, "current_risks"))
     return risks.judged_risks(cases, model, RISK_CUTOFF)
@@ -464,7 +464,7 @@ def renewal_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarterly_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's compliance at every quarter's end, by the registers in force that day."""
     return lifecycle.quarterly_compliance(
-        _clean(spark, tables_dir), tables.read_units(spark, tables_dir), FIRST_QUARTER_END, LAST_QUARTER_END
+        _figures(spark, tables_dir, "review_date"), tables.read_units(spark, tables_dir), FIRST_QUARTER_END, LAST_QUARTER_END
     )
 
 

@@ -47,3 +47,14 @@ def test_wide_calendar_groups_no_wide_rows(spark, tables_dir):
     assert "pivotfirst" not in _plan(wide)
     row = wide.first().asDict()
     assert (row["2026-12"], row["other_months"]) == (2, 1)
+
+
+# Reports that count records without looking at their titles" text.
+NARROW = ["renewal_lead_time", "quarterly_compliance"]
+
+
+@pytest.mark.parametrize("name", NARROW)
+def test_report_shuffles_no_whole_records(spark, tables_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, tables_dir))
+    shuffled = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line]
+    assert shuffled and not any("doc_name" in line for line in shuffled)
