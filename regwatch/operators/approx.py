@@ -37,7 +37,8 @@ def distinct_documents(clean: DataFrame) -> DataFrame:
     The two counts are separate aggregates joined per unit. In one aggregate,
     the exact distinct count would make Spark group by (unit, upload) first
     and keep a sketch for every upload; apart, there is one sketch per unit,
-    merged map-side, and the exact count reads only (unit, upload) pairs.
+    merged map-side, and the exact count reads only (unit, upload) pairs. The
+    sketches take each code of a unit once, so whole records aren't compared.
     """
     snapshots = (
         clean.select("unit_id", "upload_id")
@@ -46,7 +47,8 @@ def distinct_documents(clean: DataFrame) -> DataFrame:
         .groupBy(F.col("unit_id").alias("_unit"))
         .agg(F.count(F.lit(1)).alias("snapshots"))
     )
-    codes = clean.groupBy("unit_id").agg(F.approx_count_distinct("doc_code", DISTINCT_RSD).alias("codes"))
+    listed = clean.select("unit_id", "doc_code").distinct()
+    codes = listed.groupBy("unit_id").agg(F.approx_count_distinct("doc_code", DISTINCT_RSD).alias("codes"))
     return codes.join(snapshots, F.col("unit_id").eqNullSafe(F.col("_unit")), "left").select(
         "unit_id",
         F.coalesce(F.col("snapshots"), F.lit(0).cast("long")).alias("snapshots"),

@@ -50,7 +50,7 @@ def test_wide_calendar_groups_no_wide_rows(spark, tables_dir):
 
 
 # Reports that count records without looking at their titles" text.
-NARROW = ["renewal_lead_time", "quarterly_compliance"]
+NARROW = ["renewal_lead_time", "quarterly_compliance", "approx_distinct_documents"]
 
 
 @pytest.mark.parametrize("name", NARROW)
