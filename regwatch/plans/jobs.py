@@ -116,7 +116,7 @@ def duplicate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures per snapshot: documents, valid, not valid, due soon and critical, with percentages."""
-    return summaries.status_kpis(_clean(spark, tables_dir), WARN_DAYS, CRIT_DAYS)
+    return summaries.status_kpis(_figures(spark, tables_dir, "days_left", "status"), WARN_DAYS, CRIT_DAYS)
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,57 +131,57 @@ def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, share and rank of each default status per snapshot, the rows of the status donut."""
-    return summaries.status_composition(_clean(spark, tables_dir))
+    return summaries.status_composition(_figures(spark, tables_dir, "status"))
 
 
 def division_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid and expired documents per owning division and snapshot, with the short label."""
-    return summaries.division_status_counts(_clean(spark, tables_dir))
+    return summaries.division_status_counts(_figures(spark, tables_dir, "division", "status"))
 
 
 def category_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid and expired documents per category and snapshot."""
-    return summaries.category_status_counts(_clean(spark, tables_dir))
+    return summaries.category_status_counts(_figures(spark, tables_dir, "category", "status"))
 
 
 def division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per division and snapshot: documents, valid, expired, percent valid, due soon."""
-    return summaries.division_summary(_clean(spark, tables_dir), WARN_DAYS)
+    return summaries.division_summary(_figures(spark, tables_dir, "division", "days_left", "status"), WARN_DAYS)
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category and snapshot: documents, valid, expired, percent valid, due soon and rank."""
-    return summaries.category_summary(_clean(spark, tables_dir), WARN_DAYS)
+    return summaries.category_summary(_figures(spark, tables_dir, "category", "days_left", "status"), WARN_DAYS)
 
 
 def division_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welcome-page table per division of every unfiltered snapshot, with the short label."""
-    return summaries.division_overview(_clean(spark, tables_dir))
+    return summaries.division_overview(_figures(spark, tables_dir, "division", "status"))
 
 
 def category_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welcome-page table per category of every unfiltered snapshot."""
-    return summaries.category_overview(_clean(spark, tables_dir))
+    return summaries.category_overview(_figures(spark, tables_dir, "category", "status"))
 
 
 def status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Division by status counts per snapshot, zero-filled, with percent valid and target band."""
-    return summaries.status_matrix(_clean(spark, tables_dir))
+    return summaries.status_matrix(_figures(spark, tables_dir, "division", "status"))
 
 
 def division_status_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-filled counts per short division label and status, the stacked division chart."""
-    return summaries.division_status_series(_clean(spark, tables_dir))
+    return summaries.division_status_series(_figures(spark, tables_dir, "division", "status"))
 
 
 def compliance_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full, normal or low compliance and an expired-documents flag per division and category."""
-    return summaries.compliance_flags(_clean(spark, tables_dir))
+    return summaries.compliance_flags(_figures(spark, tables_dir, "category", "division", "status"))
 
 
 def days_left_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimum, maximum and mean days left of valid documents per division, with a ±15 % band."""
-    return summaries.days_left_band(_clean(spark, tables_dir))
+    return summaries.days_left_band(_figures(spark, tables_dir, "division", "days_left", "status"))
 
 
 def expiry_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def expiry_calendar_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_left_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days left of valid documents per snapshot in at most twenty equal-width bins."""
-    return summaries.days_left_histogram(_clean(spark, tables_dir))
+    return summaries.days_left_histogram(_figures(spark, tables_dir, "days_left", "status"))
 
 
 # Current register ------------------------------------------------------------
@@ -368,7 +368,7 @@ def register_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def division_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every division spelling with its short label and how many spellings share that label."""
-    return divisions.division_labels(_clean(spark, tables_dir))
+    return divisions.division_labels(_figures(spark, tables_dir, "division"))
 
 
 def division_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,7 +378,7 @@ def division_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_days_left_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of days left per unit and division."""
-    return approx.days_left_quantiles(_clean(spark, tables_dir))
+    return approx.days_left_quantiles(_figures(spark, tables_dir, "division", "days_left", "status"))
 
 
 def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,7 +411,7 @@ def lapse_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def division_compliance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent valid per unit and division in every snapshot, with the change since the previous one."""
-    return history.division_compliance_history(_clean(spark, tables_dir))
+    return history.division_compliance_history(_figures(spark, tables_dir, "division", "status"))
 
 
 def register_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
