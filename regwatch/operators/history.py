@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regwatch.functions.classes import EXPIRED, VALID
-from regwatch.operators.current import current_register, snapshot_sequence
+from regwatch.operators.current import filed_under_snapshot, latest_snapshots, snapshot_sequence
 
 
 def code_snapshots(clean: DataFrame) -> DataFrame:
@@ -153,9 +153,9 @@ def revision_history(clean: DataFrame) -> DataFrame:
         F.max_by("_rev", F.struct("_last", "upload_id")).alias("last_revision"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_revs")))).cast("long").alias("revisions"),
     )
+    listed = coded.select("upload_id", "unit_id", "as_of", "doc_code").distinct()
     now = (
-        current_register(clean)
-        .where(F.col("doc_code").isNotNull())
+        filed_under_snapshot(listed, latest_snapshots(clean))
         .select("unit_id", "doc_code")
         .distinct()
         .withColumn("current", F.lit(True))
