@@ -373,7 +373,7 @@ def division_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def division_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Division spellings grouped by a case-, space- and prefix-insensitive key."""
-    return divisions.division_spelling_variants(_clean(spark, tables_dir))
+    return divisions.division_spelling_variants(_figures(spark, tables_dir, "division"))
 
 
 def approx_days_left_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
