@@ -517,7 +517,7 @@ def changed_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly document counts derived from each unit's published snapshots."""
-    return trend.trend_from_snapshots(_clean(spark, tables_dir))
+    return trend.trend_from_snapshots(_figures(spark, tables_dir))
 
 
 def trend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
