@@ -126,7 +126,7 @@ def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each snapshot's percent valid beside the 80 % target, with the gap and its band."""
-    return summaries.target_attainment(_clean(spark, tables_dir))
+    return summaries.target_attainment(_figures(spark, tables_dir, "days_left", "status"))
 
 
 def status_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
