@@ -522,7 +522,7 @@ def trend_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplied yearly counts beside the counts derived from snapshots, with differences."""
-    return trend.trend_reconciliation(_trend(spark, tables_dir), trend.trend_from_snapshots(_clean(spark, tables_dir)))
+    return trend.trend_reconciliation(_trend(spark, tables_dir), trend.trend_from_snapshots(_figures(spark, tables_dir)))
 
 
 def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
