@@ -121,7 +121,7 @@ def status_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welcome-page figures per unfiltered snapshot: documents, valid, expired, due in 90 and 30 days."""
-    return summaries.overview_kpis(_clean(spark, tables_dir))
+    return summaries.overview_kpis(_figures(spark, tables_dir, "days_left", "status"))
 
 
 def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
