@@ -50,7 +50,7 @@ def test_wide_calendar_groups_no_wide_rows(spark, tables_dir):
 
 
 # Reports that count records without looking at their titles" text.
-NARROW = ["renewal_lead_time", "approx_distinct_documents", "status_kpis", "division_summary", "compliance_flags", "revision_history", "division_spelling_variants", "trend_from_snapshots", "target_attainment", "overview_kpis"]
+NARROW = ["renewal_lead_time", "approx_distinct_documents", "status_kpis", "division_summary", "compliance_flags", "revision_history", "division_spelling_variants", "trend_from_snapshots", "target_attainment", "overview_kpis", "alert_tier_counts"]
 
 
 @pytest.mark.parametrize("name", NARROW)
