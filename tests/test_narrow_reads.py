@@ -58,3 +58,9 @@ def test_report_shuffles_no_whole_records(spark, tables_dir, name):
     plan = _plan(getattr(jobs, name)(spark, tables_dir))
     shuffled = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line]
     assert shuffled and not any("doc_name" in line for line in shuffled)
+
+
+def test_titles_are_compared_without_reading_the_register_again(spark, tables_dir):
+    overlaps = jobs.overlapping_documents(spark, tables_dir)
+    assert overlaps.inputFiles()
+    assert not any("register_rows" in name for name in overlaps.inputFiles())
