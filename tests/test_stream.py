@@ -74,3 +74,12 @@ def test_new_records_are_shuffled_once_before_they_are_written(spark):
     assert sorted(r["row_no"] for r in records.collect()) == ["1", "2", "3"]
     assert records._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 1
     assert records._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
+def test_record_keys_take_little_room_in_the_stored_register(spark, scratch):
+    day, codes = dt.date(2026, 3, 1), [f"WB-AAA-PS-{i}" for i in range(5000)]
+    _land(spark, os.path.join(scratch, "landing"), "f1", _rows(1, 7, day, dt.datetime(2026, 3, 1, 9), codes))
+    tables = _run(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "stream"))
+    stored = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(tables.clean) for f in files if f.endswith(".parquet"))
+    assert rs.streamed_clean_register(spark, tables).count() == 5000
+    assert stored < 5000 * 64  # a key alone has 64 characters
